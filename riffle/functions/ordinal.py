@@ -5,6 +5,11 @@ one task. Instead the rows are range-partitioned on the order keys, sorted
 inside each partition, and numbered as ``offset of the partition + index in
 the partition``. The offsets come from per-partition counts, a table with one
 row per partition, so broadcasting it is safe at any data size.
+
+The range-partitioned rows are checkpointed (to the shared folder of
+``spark.checkpoint.dir``) before they are counted: range boundaries come from
+a sample, and both the counts and the numbered rows must see the same
+partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riffle.sources.storage import ensure_checkpoint_dir
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -28,6 +35,7 @@ def with_ordinal(
     is reproducible.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
@@ -35,6 +43,7 @@ def with_ordinal(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _INDEX_BITS))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riffle.sources.storage import ensure_checkpoint_dir
+
 # Rows of (query x item) scores materialised at once inside a task.
 CHUNK_CELLS = 8_000_000
 # Target block sizes: query rows and item rows per block pair.
@@ -60,22 +62,24 @@ def _block_counts(n_query: int, n_item: int, parallelism: int) -> tuple[int, int
     return u, t
 
 
-def _topk_block(dim: int, qid: str, iid: str, final: bool):
+def _topk_block(dim: int, final: bool):
     fcols = [f"_f{i}" for i in range(dim)]
+    empty = {"_qnum": [], "_inum": [], "score": [], "rank": []}
 
     def run(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or idf.empty:
-            return pd.DataFrame({qid: [], iid: [], "score": [], "rank": []})
+            return pd.DataFrame(empty)
         Q = qdf[fcols].to_numpy(dtype=np.float64)
         Q = Q / np.linalg.norm(Q, axis=1, keepdims=True)
         M = idf[fcols].to_numpy(dtype=np.float64)
         M = M / np.linalg.norm(M, axis=1, keepdims=True)
-        item_ids = idf[iid].to_numpy()
-        order = np.argsort(item_ids, kind="stable")
-        id_rank = np.empty(len(item_ids), dtype=np.int64)
-        id_rank[order] = np.arange(len(item_ids))
+        item_nums = idf["_inum"].to_numpy(dtype=np.int64)
+        # ties are broken by the item id itself, so rank the ids once per block
+        order = np.argsort(idf["_iid"].to_numpy(), kind="stable")
+        id_rank = np.empty(len(order), dtype=np.int64)
+        id_rank[order] = np.arange(len(order))
         ks = qdf["_k"].to_numpy(dtype=np.int64)
-        qids = qdf[qid].to_numpy()
+        qnums = qdf["_qnum"].to_numpy(dtype=np.int64)
         n_items = M.shape[0]
         step = max(1, CHUNK_CELLS // max(1, n_items))
         out_q, out_i, out_s, out_r = [], [], [], []
@@ -92,20 +96,19 @@ def _topk_block(dim: int, qid: str, iid: str, final: bool):
                     cand = np.nonzero(s >= kth - TIE_SLACK)[0]
                 else:
                     cand = np.arange(n_items)
-                cs = s[cand]
-                ranked = cand[np.lexsort((id_rank[cand], -np.round(cs, 9)))]
+                ranked = cand[np.lexsort((id_rank[cand], -np.round(s[cand], 9)))]
                 if final:
                     ranked = ranked[:k]
-                out_q.append(np.repeat(qids[start + row], len(ranked)))
-                out_i.append(item_ids[ranked])
+                out_q.append(np.full(len(ranked), qnums[start + row], dtype=np.int64))
+                out_i.append(item_nums[ranked])
                 out_s.append(s[ranked])
                 out_r.append(np.arange(1, len(ranked) + 1, dtype=np.int32))
         if not out_q:
-            return pd.DataFrame({qid: [], iid: [], "score": [], "rank": []})
+            return pd.DataFrame(empty)
         return pd.DataFrame(
             {
-                qid: np.concatenate(out_q),
-                iid: np.concatenate(out_i),
+                "_qnum": np.concatenate(out_q),
+                "_inum": np.concatenate(out_i),
                 "score": np.concatenate(out_s),
                 "rank": np.concatenate(out_r),
             }
@@ -128,44 +131,50 @@ def cosine_top_k(
     """For every query row, its best ``k`` items by cosine: (query, item, score, rank).
 
     ``k`` is an int or a Column evaluated on ``queries`` (a per-query count).
+    Both sides get a numeric surrogate key and are checkpointed, so the
+    Python tasks exchange only numbers with the JVM and the keys stay stable.
     """
     spark = queries.sparkSession
+    ensure_checkpoint_dir(spark)
     out_query = out_query or query_id
     out_item = out_item or item_id
     k_col = F.lit(k) if isinstance(k, int) else k
-    q = scorable(queries, vector, dim).select(
-        F.col(query_id).alias("_qid"), k_col.cast("int").alias("_k"), *_expand(queries, vector, dim)
+    q = (
+        scorable(queries, vector, dim)
+        .select(F.col(query_id).alias("_qid"), k_col.cast("int").alias("_k"), *_expand(queries, vector, dim))
+        .withColumn("_qnum", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    i = (
+        scorable(items, vector, dim)
+        .select(F.col(item_id).alias("_iid"), *_expand(items, vector, dim))
+        .withColumn("_inum", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    i = scorable(items, vector, dim).select(F.col(item_id).alias("_iid"), *_expand(items, vector, dim))
     n_query, n_item = q.count(), i.count()
     if n_query == 0 or n_item == 0:
         return _empty(queries, items, query_id, item_id, out_query, out_item)
     parallelism = spark.sparkContext.defaultParallelism
     u, t = _block_counts(n_query, n_item, parallelism)
-    q_rep = q.withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(u))).withColumn(
+    q_rep = q.withColumn("_qb", F.pmod(F.xxhash64("_qnum"), F.lit(u))).withColumn(
         "_ib", F.explode(F.sequence(F.lit(0), F.lit(t - 1)))
     )
-    i_rep = i.withColumn("_ib", F.pmod(F.xxhash64("_iid"), F.lit(t))).withColumn(
+    i_rep = i.withColumn("_ib", F.pmod(F.xxhash64("_inum"), F.lit(t))).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(u - 1)))
     )
-    qtype = queries.schema[query_id].dataType.simpleString()
-    itype = items.schema[item_id].dataType.simpleString()
-    schema = f"_qid {qtype}, _iid {itype}, score double, rank int"
     final = t == 1
     scored = (
         q_rep.groupBy("_qb", "_ib")
         .cogroup(i_rep.groupBy("_qb", "_ib"))
-        .applyInPandas(_topk_block(dim, "_qid", "_iid", final), schema)
+        .applyInPandas(_topk_block(dim, final), "_qnum bigint, _inum bigint, score double, rank int")
     )
+    scored = scored.join(i.select("_inum", "_iid"), "_inum").join(q.select("_qnum", "_qid", "_k"), "_qnum")
     if not final:
-        ks = q.select("_qid", "_k")
-        w = Window.partitionBy("_qid").orderBy(F.round("score", 9).desc(), F.col("_iid"))
+        w = Window.partitionBy("_qnum").orderBy(F.round("score", 9).desc(), F.col("_iid"))
         scored = (
             scored.drop("rank")
             .withColumn("rank", F.row_number().over(w))
-            .join(ks, "_qid")
             .where(F.col("rank") <= F.col("_k"))
-            .drop("_k")
         )
     return scored.select(
         F.col("_qid").alias(out_query),

@@ -39,3 +39,38 @@ def lookup_users(spark: SparkSession, folder: str) -> DataFrame:
 def verify_users(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return accounts.verify_users(t.app_users, t.auth_requests)
+
+
+# DuckDB/ANSI SQL statements of the same results, used to check the DataFrame jobs.
+REGISTERED_USERS_SQL = """
+WITH regs AS (
+  SELECT request_id, username,
+         row_number() OVER (PARTITION BY username ORDER BY request_id) AS k
+  FROM auth_requests WHERE kind = 'register'),
+ok AS (SELECT request_id, username FROM regs
+       WHERE k = 1 AND username NOT IN (SELECT username FROM app_users))
+SELECT id, username, is_admin FROM app_users
+UNION ALL
+SELECT (SELECT max(id) FROM app_users) + row_number() OVER (ORDER BY request_id) AS id,
+       username, false AS is_admin
+FROM ok
+"""
+
+LOGIN_RESULTS_SQL = """
+SELECT r.request_id, u.id AS user_id, coalesce(u.is_admin, false) AS is_admin, u.id IS NOT NULL AS ok
+FROM auth_requests r LEFT JOIN app_users u ON u.username = r.username
+WHERE r.kind = 'login'
+"""
+
+USER_LOOKUP_SQL = """
+SELECT DISTINCT r.username, u.id AS user_id, u.is_admin
+FROM auth_requests r JOIN app_users u ON u.username = r.username
+"""
+
+VERIFIED_CLAIMS_SQL = """
+SELECT r.request_id, r.user_id, r.username,
+       coalesce(u.username = r.username, false) AS is_valid,
+       coalesce(u.username = r.username, false) AND coalesce(u.is_admin, false) AS is_admin
+FROM auth_requests r LEFT JOIN app_users u ON u.id = r.user_id
+WHERE r.kind = 'verify'
+"""

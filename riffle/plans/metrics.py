@@ -41,3 +41,82 @@ def ignored_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def exhausted_lists(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.exhausted_lists(Tables(spark, folder).page_interactions)
+
+
+# DuckDB/ANSI SQL statements of the same results, used to check the DataFrame jobs.
+# ``{clean}`` is the clean-catalog query.
+EVENT_TYPES_SQL = """
+SELECT * FROM (VALUES (1, 'user_signed_up'), (2, 'user_logged_in'), (3, 'user_added_track'),
+  (4, 'user_liked_recommended_track'), (5, 'user_disliked_recommended_track'),
+  (6, 'user_requested_recommendations'), (7, 'user_ignored_recommendations')) t(event_id, event_name)
+"""
+
+EVENT_COUNTS_SQL = """
+SELECT d.event_name, count(*) AS event_count
+FROM user_events e JOIN event_definitions d ON d.event_id = e.event_id
+GROUP BY d.event_name
+"""
+
+MOST_LIKED_SQL = """
+WITH clean AS ({clean}),
+top AS (SELECT track_id, count(*) AS like_count,
+               row_number() OVER (ORDER BY count(*) DESC, track_id) AS rank
+        FROM user_events WHERE event_id = 4 AND track_id IS NOT NULL
+        GROUP BY track_id ORDER BY like_count DESC, track_id LIMIT 10)
+SELECT t.track_id, c.track_name, t.like_count, CAST(t.rank AS INT) AS rank
+FROM top t JOIN clean c ON c.track_id = t.track_id
+"""
+
+DAILY_ACTIVITY_SQL = """
+SELECT event_date, event_id, avg(n) AS avg_event_count
+FROM (SELECT CAST(event_timestamp AS DATE) AS event_date, event_id, user_id, count(*) AS n
+      FROM user_events WHERE event_id BETWEEN 1 AND 7 AND event_timestamp IS NOT NULL
+      GROUP BY 1, 2, 3)
+GROUP BY event_date, event_id
+"""
+
+DAILY_ACTIVITY_MATRIX_SQL = f"""
+WITH a AS ({DAILY_ACTIVITY_SQL})
+SELECT event_date,
+       coalesce(max(CASE WHEN event_id = 1 THEN avg_event_count END), 0) AS user_signed_up,
+       coalesce(max(CASE WHEN event_id = 2 THEN avg_event_count END), 0) AS user_logged_in,
+       coalesce(max(CASE WHEN event_id = 3 THEN avg_event_count END), 0) AS user_added_track,
+       coalesce(max(CASE WHEN event_id = 4 THEN avg_event_count END), 0) AS user_liked_recommended_track,
+       coalesce(max(CASE WHEN event_id = 5 THEN avg_event_count END), 0) AS user_disliked_recommended_track,
+       coalesce(max(CASE WHEN event_id = 6 THEN avg_event_count END), 0) AS user_requested_recommendations,
+       coalesce(max(CASE WHEN event_id = 7 THEN avg_event_count END), 0) AS user_ignored_recommendations
+FROM a GROUP BY event_date
+"""
+
+DAILY_ENGAGEMENT_SQL = f"""
+WITH p AS ({DAILY_ACTIVITY_MATRIX_SQL}),
+u AS (SELECT CAST(event_timestamp AS DATE) AS event_date,
+             count(DISTINCT CASE WHEN event_id = 1 THEN user_id END) AS new_users,
+             count(DISTINCT CASE WHEN event_id = 2 THEN user_id END) AS returning_users
+      FROM user_events WHERE event_id BETWEEN 1 AND 7 AND event_timestamp IS NOT NULL
+      GROUP BY 1)
+SELECT p.event_date,
+       user_liked_recommended_track / nullif(user_disliked_recommended_track, 0) AS like_dislike_ratio,
+       user_requested_recommendations / nullif(user_ignored_recommendations, 0) AS refresh_ignore_ratio,
+       new_users / CAST(nullif(returning_users, 0) AS DOUBLE) AS new_returning_ratio
+FROM p JOIN u ON u.event_date = p.event_date
+"""
+
+IGNORED_REQUESTS_SQL = """
+SELECT seq, user_id, session_id,
+       NOT EXISTS (SELECT 1 FROM page_interactions x
+                   WHERE x.session_id = p.session_id AND x.action = 'reaction' AND x.seq < p.seq) AS ignored
+FROM page_interactions p WHERE action = 'request'
+"""
+
+EXHAUSTED_LISTS_SQL = """
+WITH x AS (
+  SELECT seq, user_id, session_id, action,
+         count(CASE WHEN action = 'reaction' THEN 1 END)
+           OVER (PARTITION BY session_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS reaction_count,
+         last_value(CASE WHEN action = 'request' AND list_size > 0 THEN list_size END IGNORE NULLS)
+           OVER (PARTITION BY session_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS in_force
+  FROM page_interactions)
+SELECT seq, user_id, session_id, CAST(reaction_count AS INT) AS reaction_count, CAST(in_force AS INT) AS list_size
+FROM x WHERE action = 'reaction' AND reaction_count = in_force
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from riffle.functions.columns import FEATURES
 from riffle.operators import listings, profiles, recommend as rec, similarity
 from riffle.plans.inputs import Inputs
 from riffle.sources import storage
@@ -189,6 +189,153 @@ def recommend(spark: SparkSession, folder: str, out_dir: str | None = None) -> D
     return storage.read_latest(spark, table)
 
 
-def recommend_lazy(spark: SparkSession, folder: str) -> DataFrame:
-    """The recommendation plan without the table write (for inspection and timing)."""
-    return Recommender(spark, folder).recommend().withColumn("position", F.col("position"))
+# --- DuckDB/ANSI SQL statements of the same results ----------------------------
+# Used to check the DataFrame jobs; ``{clean}`` is the clean-catalog query.
+_FEATURE_NAMES = FEATURES
+_FEATURE_LIST = ", ".join(f"c.{f}" for f in _FEATURE_NAMES)
+_BUCKET_MEANS = ", ".join(f"avg({f}) AS {f}" for f in _FEATURE_NAMES)
+_WEIGHTED = ", ".join(f"sum(bucket * {f}) / count(*) AS {f}" for f in _FEATURE_NAMES)
+
+# Recency-weighted means per user: quartile times, buckets, bucket means, weighted mean.
+WEIGHTED_MEANS_SQL = f"""
+WITH clean AS ({{clean}}),
+cl AS (SELECT l.user_id, l.update_timestamp AS ts, {_FEATURE_LIST}
+       FROM track_likes l JOIN clean c ON c.track_id = l.track_id),
+r AS (SELECT user_id, ts, row_number() OVER (PARTITION BY user_id ORDER BY ts) - 1 AS idx,
+             count(*) OVER (PARTITION BY user_id) AS n FROM cl),
+q AS (SELECT user_id,
+             max(CASE WHEN idx = round_even((n - 1) * 0.25, 0) THEN ts END) AS q1,
+             max(CASE WHEN idx = round_even((n - 1) * 0.5, 0) THEN ts END) AS q2,
+             max(CASE WHEN idx = round_even((n - 1) * 0.75, 0) THEN ts END) AS q3,
+             (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 < 604800 AS short
+      FROM r GROUP BY user_id),
+b AS (SELECT cl.*, CASE WHEN q.short THEN 1
+                        ELSE 1 + CAST(ts > q1 AS INT) + CAST(ts > q2 AS INT) + CAST(ts > q3 AS INT) END AS bucket
+      FROM cl JOIN q ON q.user_id = cl.user_id),
+m AS (SELECT user_id, bucket, count(*) AS cnt, {_BUCKET_MEANS} FROM b GROUP BY user_id, bucket)
+SELECT user_id, CAST(sum(cnt) AS BIGINT) AS num_tracks, {_WEIGHTED} FROM m GROUP BY user_id
+"""
+
+LIKE_TIME_QUARTILES_SQL = """
+WITH clean AS ({clean}),
+cl AS (SELECT l.user_id, l.update_timestamp AS ts FROM track_likes l JOIN clean c ON c.track_id = l.track_id),
+r AS (SELECT user_id, ts, row_number() OVER (PARTITION BY user_id ORDER BY ts) - 1 AS idx,
+             count(*) OVER (PARTITION BY user_id) AS n FROM cl)
+SELECT user_id, CAST(max(n) AS BIGINT) AS num_tracks, min(ts) AS first_ts,
+       max(CASE WHEN idx = round_even((n - 1) * 0.25, 0) THEN ts END) AS q1,
+       max(CASE WHEN idx = round_even((n - 1) * 0.5, 0) THEN ts END) AS q2,
+       max(CASE WHEN idx = round_even((n - 1) * 0.75, 0) THEN ts END) AS q3,
+       max(ts) AS last_ts,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS span_seconds,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 < 604800 AS short_history
+FROM r GROUP BY user_id
+"""
+
+RECENCY_WEIGHTED_MEAN_SQL = f"""
+WITH w AS ({WEIGHTED_MEANS_SQL})
+SELECT user_id, feature, value FROM w
+UNPIVOT (value FOR feature IN ({", ".join(_FEATURE_NAMES)}))
+"""
+
+USER_PROFILES_SQL = f"""
+WITH w AS ({WEIGHTED_MEANS_SQL})
+SELECT user_id, [{", ".join(f"round({f}, 3)" for f in _FEATURE_NAMES)}]::DOUBLE[] AS vector, num_tracks FROM w
+"""
+
+TRACK_VECTORS_SQL = f"""
+WITH clean AS ({{clean}})
+SELECT c.track_id, [{_FEATURE_LIST}]::DOUBLE[] AS vector FROM clean c
+"""
+
+NEAREST_TRACKS_SQL = f"""
+WITH p AS ({USER_PROFILES_SQL}),
+t AS ({TRACK_VECTORS_SQL}),
+s AS (SELECT p.user_id, t.track_id, list_cosine_similarity(p.vector, t.vector) AS score,
+             greatest(50, 2 * p.num_tracks) AS k
+      FROM p, t
+      WHERE list_dot_product(p.vector, p.vector) > 0 AND list_dot_product(t.vector, t.vector) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, track_id) AS rank FROM s)
+SELECT user_id, track_id, score, CAST(rank AS INT) AS rank FROM r WHERE rank <= k
+"""
+
+NEAREST_USERS_SQL = f"""
+WITH p AS ({USER_PROFILES_SQL}),
+s AS (SELECT a.user_id, b.user_id AS neighbour_id, list_cosine_similarity(a.vector, b.vector) AS score
+      FROM p a, p b
+      WHERE list_dot_product(a.vector, a.vector) > 0 AND list_dot_product(b.vector, b.vector) > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, neighbour_id) AS rank FROM s)
+SELECT user_id, neighbour_id, score, CAST(rank AS INT) AS rank FROM r WHERE rank <= 20
+"""
+
+SEEN_PAIRS_SQL = """
+SELECT user_id, track_id FROM track_likes UNION SELECT user_id, track_id FROM track_dislikes
+"""
+
+CONTENT_CANDIDATES_SQL = f"""
+WITH clean AS ({{clean}}), n AS ({NEAREST_TRACKS_SQL})
+SELECT n.user_id, n.track_id, c.track_name, c.artist_name, c.year,
+       round(100 * n.score, 2) AS relevance_percentage, 'user_history' AS recommendation_type
+FROM n JOIN clean c ON c.track_id = n.track_id
+WHERE NOT EXISTS (SELECT 1 FROM track_likes l WHERE l.user_id = n.user_id AND l.track_id = n.track_id)
+  AND NOT EXISTS (SELECT 1 FROM track_dislikes d WHERE d.user_id = n.user_id AND d.track_id = n.track_id)
+"""
+
+COLLABORATIVE_CANDIDATES_SQL = f"""
+WITH clean AS ({{clean}}), n AS ({NEAREST_USERS_SQL})
+SELECT n.user_id, l.track_id, c.track_name, c.artist_name, c.year,
+       round(100 * n.score, 2) AS relevance_percentage, 'similar_users' AS recommendation_type,
+       n.neighbour_id
+FROM n JOIN track_likes l ON l.user_id = n.neighbour_id
+JOIN clean c ON c.track_id = l.track_id
+WHERE NOT EXISTS (SELECT 1 FROM track_likes s WHERE s.user_id = n.user_id AND s.track_id = l.track_id)
+  AND NOT EXISTS (SELECT 1 FROM track_dislikes d WHERE d.user_id = n.user_id AND d.track_id = l.track_id)
+"""
+
+MERGED_CANDIDATES_SQL = f"""
+SELECT * FROM ({CONTENT_CANDIDATES_SQL})
+UNION
+SELECT user_id, track_id, track_name, artist_name, year, relevance_percentage, recommendation_type
+FROM ({COLLABORATIVE_CANDIDATES_SQL})
+"""
+
+EXPORTED_RECOMMENDATIONS_SQL = f"""
+SELECT *, 'https://open.spotify.com/track/' || track_id AS link,
+       CASE recommendation_type WHEN 'user_history' THEN 'Track Similarity'
+                                WHEN 'similar_users' THEN 'User Similarity' END AS source_label
+FROM ({MERGED_CANDIDATES_SQL})
+"""
+
+COLD_START_USERS_SQL = f"""
+SELECT id AS user_id FROM app_users
+WHERE id NOT IN (SELECT user_id FROM ({CONTENT_CANDIDATES_SQL}))
+  AND id NOT IN (SELECT user_id FROM ({COLLABORATIVE_CANDIDATES_SQL}))
+"""
+
+TRENDING_POOL_SQL = """
+WITH clean AS ({clean})
+SELECT l.user_id, l.track_id, c.track_name, c.artist_name, c.year,
+       0.0 AS relevance_percentage, '' AS recommendation_type, l.update_timestamp,
+       row_number() OVER (ORDER BY l.update_timestamp DESC, l.user_id, l.track_id) AS position
+FROM track_likes l JOIN clean c ON c.track_id = l.track_id
+"""
+
+LIKED_FEATURES_SQL = """
+WITH clean AS ({clean})
+SELECT l.user_id, c.*, l.update_timestamp FROM track_likes l JOIN clean c ON c.track_id = l.track_id
+"""
+
+DISLIKED_FEATURES_SQL = """
+WITH clean AS ({clean})
+SELECT d.user_id, c.*, d.update_timestamp FROM track_dislikes d JOIN clean c ON c.track_id = d.track_id
+"""
+
+LIKES_LISTING_SQL = """
+WITH clean AS ({clean})
+SELECT l.user_id,
+       CAST(row_number() OVER (PARTITION BY l.user_id ORDER BY l.update_timestamp, l.track_id) AS INT) AS position,
+       l.track_id, c.track_name, c.artist_name, c.year
+FROM track_likes l JOIN clean c ON c.track_id = l.track_id
+WHERE l.user_id IN (SELECT id FROM app_users)
+"""
+
+DISLIKES_LISTING_SQL = LIKES_LISTING_SQL.replace("track_likes", "track_dislikes")
