@@ -107,6 +107,22 @@ def apply_scaling(
     return joined.withColumns(scaled).drop(*bounds.columns)
 
 
+def apply_scaling_values(
+    df: DataFrame, bounds: dict[str, float], anchors: dict[str, tuple[float, float]] = SCALING_ANCHORS
+) -> DataFrame:
+    """Scale with bounds already known (``<col>_lo`` / ``<col>_hi`` values), as literals.
+
+    Used by streams, whose bounds are fitted over the whole input beforehand.
+    """
+    return df.withColumns(
+        {
+            c: (F.col(c).cast("double") - F.lit(bounds[f"{c}_lo"]))
+            / F.lit(bounds[f"{c}_hi"] - bounds[f"{c}_lo"])
+            for c in anchors
+        }
+    )
+
+
 def scale_features(df: DataFrame, anchors: dict[str, tuple[float, float]] = SCALING_ANCHORS) -> DataFrame:
     """Anchored min-max scaling fitted on ``df`` itself and applied to it."""
     return apply_scaling(df, fit_scaling(df, anchors), anchors)
@@ -155,6 +171,8 @@ def clean_catalog(
     if bounds is None:
         bounds = fit_scaling(complete)
     kept = drop_boundary_tracks(complete) if drop_boundary else complete
+    if isinstance(bounds, dict):
+        return to_clean_layout(apply_scaling_values(kept, bounds))
     return to_clean_layout(apply_scaling(kept, bounds))
 
 

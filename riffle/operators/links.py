@@ -1,8 +1,8 @@
 """Uploaded link files: validation, track-id extraction and bulk likes.
 
 Each upload is one row holding the whole file text. Validation runs as array
-expressions on that row (split into lines, header width, a ``forall`` over the
-data lines), so checking a file needs no shuffle; only accepted data lines are
+expressions on that row (split into lines, header width, the smallest and
+largest field count of the data lines), so checking a file needs no shuffle; only accepted data lines are
 exploded into one row each.
 
 File rules: line 1 is a header whose comma-separated field count is the
@@ -35,8 +35,13 @@ def _checked(uploads: DataFrame) -> DataFrame:
         lambda r: ~r["line"].rlike(BLANK_LINE),
     )
     width = F.size(F.split(F.col("_lines")[0], ",", -1))
-    ok = (F.size("_data") > 0) & F.forall(
-        F.col("_data"), lambda r: F.size(F.split(r["line"], ",", -1)) == F.col("_width")
+    # Lambdas reference only their own element: an outer column inside a lambda
+    # would be re-evaluated once per line.
+    field_counts = F.transform(F.col("_data"), lambda r: F.size(F.split(r["line"], ",", -1)))
+    ok = (
+        (F.size("_data") > 0)
+        & (F.array_min(field_counts) == F.col("_width"))
+        & (F.array_max(field_counts) == F.col("_width"))
     )
     return (
         uploads.withColumn("_lines", lines)
@@ -46,8 +51,11 @@ def _checked(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parse_link_files(uploads: DataFrame) -> DataFrame:
-    """One row per data line of an accepted file; one ``line_no = 0`` row per rejected file."""
+def parse_link_files(uploads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per data line of an accepted file; one ``line_no = 0`` row per rejected file.
+
+    ``keep`` names upload columns to carry along (such as ``uploaded_at``).
+    """
     checked = _checked(uploads)
     rejected = F.array(
         F.struct(F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line"))
@@ -55,6 +63,7 @@ def parse_link_files(uploads: DataFrame) -> DataFrame:
     rows = checked.select(
         "upload_id",
         "user_id",
+        *keep,
         "file_ok",
         F.explode(F.when(F.col("file_ok"), F.col("_data")).otherwise(rejected)).alias("_row"),
     )
@@ -66,13 +75,14 @@ def parse_link_files(uploads: DataFrame) -> DataFrame:
         F.when(F.col("file_ok"), link).alias("link"),
         F.when(F.col("file_ok"), extract_track_id(link)).alias("track_id"),
         "file_ok",
+        *keep,
     )
 
 
 def import_requests(uploads: DataFrame) -> DataFrame:
     """Like requests of accepted files: one per line with a track id, timed at the upload."""
-    parsed = parse_link_files(uploads).where(F.col("file_ok") & F.col("track_id").isNotNull())
-    return parsed.join(uploads.select("upload_id", "uploaded_at"), "upload_id").select(
+    parsed = parse_link_files(uploads, keep=("uploaded_at",))
+    return parsed.where(F.col("file_ok") & F.col("track_id").isNotNull()).select(
         "upload_id",
         "user_id",
         "line_no",
