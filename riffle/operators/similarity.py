@@ -156,10 +156,11 @@ def cosine_top_k(
         return _empty(queries, items, query_id, item_id, out_query, out_item)
     parallelism = spark.sparkContext.defaultParallelism
     u, t = _block_counts(n_query, n_item, parallelism)
-    q_rep = q.withColumn("_qb", F.pmod(F.xxhash64("_qnum"), F.lit(u))).withColumn(
+    # Block ids are ints on both sides: cogroup keys must have identical types.
+    q_rep = q.withColumn("_qb", F.pmod(F.xxhash64("_qnum"), F.lit(u)).cast("int")).withColumn(
         "_ib", F.explode(F.sequence(F.lit(0), F.lit(t - 1)))
     )
-    i_rep = i.withColumn("_ib", F.pmod(F.xxhash64("_inum"), F.lit(t))).withColumn(
+    i_rep = i.withColumn("_ib", F.pmod(F.xxhash64("_inum"), F.lit(t)).cast("int")).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(u - 1)))
     )
     final = t == 1

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from riffle.functions.columns import FEATURES
-from riffle.operators import listings, profiles, recommend as rec, similarity
+from riffle.operators import approximate, listings, profiles, recommend as rec, similarity
 from riffle.plans.inputs import Inputs
 from riffle.sources import storage
 
@@ -138,6 +138,24 @@ class Recommender:
         return rec.recommend(self.i.app_users, self.content, self.collaborative, self.trending, self.seed)
 
 
+def approx_nearest_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest tracks through the k-means inverted-file index (see ``riffle.operators.approximate``)."""
+    r = Recommender(spark, folder)
+    return approximate.approx_nearest_tracks(r.profiles, r.vectors)
+
+
+def approx_nearest_users(spark: SparkSession, folder: str) -> DataFrame:
+    r = Recommender(spark, folder)
+    return approximate.approx_nearest_users(r.profiles)
+
+
+def approx_recommend_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Content candidates from the approximate nearest tracks; seen tracks are still removed exactly."""
+    r = Recommender(spark, folder)
+    nearest = approximate.approx_nearest_tracks(r.profiles, r.vectors)
+    return rec.recommend_content(nearest, r.i.track_likes, r.i.track_dislikes, r.clean)
+
+
 def nearest_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return Recommender(spark, folder).nearest_tracks
 
