@@ -120,16 +120,29 @@ def trending_tracks(likes: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def cold_start_users(users: DataFrame, content: DataFrame, collaborative: DataFrame) -> DataFrame:
-    """Users with neither content nor collaborative candidates."""
+def list_sizes(content: DataFrame, collaborative: DataFrame) -> DataFrame:
+    """Per user with any candidate: ``_c`` content rows and ``_s`` collaborative rows.
+
+    One grouped pass over both lists (combined map-side), shared by the blend
+    and the cold-start test so neither list is scanned again for them.
+    """
     return (
-        users.select(F.col("id").alias("user_id"))
-        .join(content.select("user_id"), "user_id", "left_anti")
-        .join(collaborative.select("user_id"), "user_id", "left_anti")
-        .distinct()
+        content.select("user_id", F.lit(1).alias("_c"), F.lit(0).alias("_s"))
+        .unionByName(collaborative.select("user_id", F.lit(0).alias("_c"), F.lit(1).alias("_s")))
+        .groupBy("user_id")
+        .agg(F.sum("_c").alias("_c"), F.sum("_s").alias("_s"))
     )
 
 
+def cold_users_of(users: DataFrame, sizes: DataFrame) -> DataFrame:
+    return users.select(F.col("id").alias("user_id")).join(sizes.select("user_id"), "user_id", "left_anti").distinct()
+
+
+def cold_start_users(users: DataFrame, content: DataFrame, collaborative: DataFrame) -> DataFrame:
+    """Users with neither content nor collaborative candidates."""
+    return cold_users_of(users, list_sizes(content, collaborative))
+
+
 def _floyd_sample(n_pool, size, seed: int, key):
     """``size`` distinct positions in ``1..n_pool`` drawn uniformly (Floyd's algorithm).
 
@@ -187,13 +200,11 @@ def cold_start_sample(
     )
 
 
-def blend(
-    content: DataFrame, collaborative: DataFrame, merged: DataFrame, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def blend(merged: DataFrame, sizes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded uniform draw of ``min(|C|, |S|)`` merged rows for users with both lists non-empty."""
-    c = content.groupBy("user_id").agg(F.count(F.lit(1)).alias("_c"))
-    s = collaborative.groupBy("user_id").agg(F.count(F.lit(1)).alias("_s"))
-    sizes = c.join(s, "user_id").select("user_id", F.least("_c", "_s").alias("_take"))
+    sizes = sizes.where((F.col("_c") > 0) & (F.col("_s") > 0)).select(
+        "user_id", F.least("_c", "_s").alias("_take")
+    )
     key = stable_hash(
         F.lit(seed),
         *[F.col(x) for x in RECOMMENDATION_COLUMNS],
@@ -217,9 +228,10 @@ def recommend(
 ) -> DataFrame:
     """Final list per user, numbered by relevance descending."""
     merged = merge_candidates(content, collaborative)
+    sizes = list_sizes(content, collaborative)
     account_ids = users.select(F.col("id").alias("user_id"))
-    drawn = blend(content, collaborative, merged, seed).join(account_ids, "user_id", "left_semi")
-    cold = cold_start_sample(cold_start_users(users, content, collaborative), trending, seed)
+    drawn = blend(merged, sizes, seed).join(account_ids, "user_id", "left_semi")
+    cold = cold_start_sample(cold_users_of(users, sizes), trending, seed)
     rows = drawn.unionByName(cold.select(*RECOMMENDATION_COLUMNS))
     w = Window.partitionBy("user_id").orderBy(
         F.col("relevance_percentage").desc(),
