@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from riffle.functions.columns import FEATURES
-from riffle.operators import approximate, listings, profiles, recommend as rec, similarity
+from riffle.operators import approximate, feedback, listings, profiles, recommend as rec, similarity, vectors
 from riffle.plans.inputs import Inputs
 from riffle.sources import storage
 
@@ -78,18 +78,14 @@ class Recommender:
 
     @property
     def profiles(self) -> DataFrame:
-        from riffle.operators.profiles import catalog_likes
-
         return self._memo(
             "profiles",
-            lambda: profiles.user_profiles(catalog_likes(self.i.track_likes, self.clean)).checkpoint(),
+            lambda: profiles.user_profiles(profiles.catalog_likes(self.i.track_likes, self.clean)).checkpoint(),
         )
 
     @property
     def vectors(self) -> DataFrame:
-        from riffle.operators.vectors import track_vectors as pack
-
-        return self._memo("vectors", lambda: pack(self.clean))
+        return self._memo("vectors", lambda: vectors.track_vectors(self.clean))
 
     @property
     def nearest_tracks(self) -> DataFrame:
@@ -173,10 +169,8 @@ def recommend_collaborative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seen_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    from riffle.operators.feedback import seen_tracks as seen
-
     i = _inputs(spark, folder)
-    return seen(i.track_likes, i.track_dislikes)
+    return feedback.seen_tracks(i.track_likes, i.track_dislikes)
 
 
 def merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
