@@ -102,7 +102,8 @@ def _grouped(keyed: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame,
     linked = components(links(rows.select("bits").distinct(), max_bits)).withColumnRenamed("node", "bits")
     groups = rows.groupBy("bits").agg(F.min("doc_id").alias("doc_id")).join(linked, "bits", "left")
     groups = groups.withColumn("component", F.coalesce("component", "bits"))
-    least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Read back from storage, the table lets Spark split the join for a group with very many fingerprints.
+    least = stored(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "group-ids")
     return rows, stored(groups.join(least, "component").select("bits", "component", "component_id"), "groups")
 
 
