@@ -126,9 +126,13 @@ def apply_requests(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(evaluated requests, new like snapshot, new dislike snapshot)."""
     evaluated = evaluate_requests(likes, dislikes, catalog_ids, requests, order)
+    return evaluated, *snapshots_after(likes, dislikes, evaluated)
+
+
+def snapshots_after(likes: DataFrame, dislikes: DataFrame, evaluated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New like and dislike snapshots, given the evaluated requests."""
     final = final_pair_state(evaluated)
     return (
-        evaluated,
         replace_pairs(likes, final, "liked", "like_ts"),
         replace_pairs(dislikes, final, "disliked", "dislike_ts"),
     )

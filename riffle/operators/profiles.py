@@ -75,7 +75,10 @@ def like_time_quartiles(cl: DataFrame) -> DataFrame:
 
 
 def weighted_features(cl: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Per user: ``num_tracks`` and the unrounded recency-weighted mean of each feature."""
+    """Per user: ``num_tracks`` and the unrounded recency-weighted mean of each feature.
+
+    A period in which no liked track has a value of a feature doesn't count for it.
+    """
     x = _with_quartiles(cl)
     ts = F.col("update_timestamp")
     bucket = F.when(F.col("short_history"), F.lit(1)).otherwise(
@@ -91,7 +94,7 @@ def weighted_features(cl: DataFrame, features: list[str] = FEATURES) -> DataFram
     )
     return per_bucket.groupBy("user_id").agg(
         F.sum("_n").cast("bigint").alias("num_tracks"),
-        *[(F.sum(F.col("_bucket") * F.col(f)) / F.count(F.lit(1))).alias(f) for f in features],
+        *[(F.sum(F.col("_bucket") * F.col(f)) / F.count(f)).alias(f) for f in features],
     )
 
 
@@ -100,7 +103,8 @@ def user_profiles(cl: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     wf = weighted_features(cl, features)
     return wf.select(
         "user_id",
-        F.array(*[F.round(F.col(f), PROFILE_DECIMALS) for f in features]).alias("vector"),
+        # Means that should lie half-way can miss it by an error of the last bits.
+        F.array(*[F.round(F.col(f) + F.signum(f) * 1e-9, PROFILE_DECIMALS) for f in features]).alias("vector"),
         "num_tracks",
     )
 

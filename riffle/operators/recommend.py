@@ -120,6 +120,41 @@ def trending_tracks(likes: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def recent_cold_start(cold_users: DataFrame, likes: DataFrame, clean: DataFrame, size: int = COLD_START_SIZE) -> DataFrame:
+    """For each cold-start user, the ``size`` catalog tracks that other users liked most recently.
+
+    A track's latest two users suffice to tell when somebody else liked it last,
+    and a user's own likes can push out only the tracks they liked last. So the
+    lists come from the newest tracks overall, plus, for cold users with likes of
+    their own, as many more as they have such tracks among them.
+    """
+    by_user = likes.join(clean.select("track_id"), "track_id").groupBy("track_id", "user_id")
+    latest = by_user.agg(F.max("update_timestamp").alias("at"))
+    last = latest.groupBy("track_id").agg(F.max(F.struct("at", "user_id")).alias("last"))
+    before = latest.join(last, "track_id").where(F.col("user_id") != F.col("last.user_id"))
+    before = before.groupBy("track_id").agg(F.max("at").alias("second_at"))
+    tracks = last.join(before, "track_id", "left").select("track_id", "last.*", "second_at").checkpoint()
+
+    newest = tracks.orderBy(F.desc("at"), "track_id").limit(size)
+    # A user who liked some tracks last sees these at an older time, or not at all.
+    own = tracks.join(cold_users, "user_id")
+    pushed = own.groupBy("user_id").agg(F.count(F.lit(1)).alias("own"))
+    plain = cold_users.join(pushed, "user_id", "left_anti").crossJoin(F.broadcast(newest.select("track_id", F.col("at").alias("liked_at"))))
+    most = pushed.agg(F.max("own")).first()[0] or 0
+    wider = tracks.orderBy(F.desc("at"), "track_id").limit(size + most)
+    theirs = pushed.select("user_id").crossJoin(wider.select("track_id", F.col("at").alias("liked_at")))
+    theirs = theirs.join(own.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti")
+    theirs = theirs.unionByName(
+        own.where("second_at is not null").select("user_id", "track_id", F.col("second_at").alias("liked_at"))
+    )
+    order = Window.partitionBy("user_id").orderBy(F.desc("liked_at"), "track_id")
+    ranked = plain.unionByName(theirs).withColumn("position", F.row_number().over(order)).where(F.col("position") <= size)
+    return ranked.join(_metadata(clean), "track_id").select(
+        "user_id", "track_id", "track_name", "artist_name", "year",
+        F.lit(0.0).alias("relevance_percentage"), F.lit("").alias("recommendation_type"), "liked_at", "position",
+    )
+
+
 def list_sizes(content: DataFrame, collaborative: DataFrame) -> DataFrame:
     """Per user with any candidate: ``_c`` content rows and ``_s`` collaborative rows.
 

@@ -30,3 +30,8 @@ def upsert(collection: DataFrame, rows: DataFrame, key: str, dim: int = DIMENSIO
 def delete(collection: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Remove the given ids; absent ids do nothing."""
     return collection.join(ids.select(key), key, "left_anti")
+
+
+def fetch(collection: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows of the wanted ids, each once; ids that are not stored give nothing."""
+    return collection.join(wanted.select(key).distinct(), key, "left_semi")

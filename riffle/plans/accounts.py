@@ -17,8 +17,10 @@ def register_users(spark: SparkSession, folder: str, out_dir: str | None = None)
     t = Tables(spark, folder)
     out_dir = out_dir or storage.new_run_dir(spark, "accounts")
     users, events = accounts.register_users(t.app_users, t.auth_requests)
-    path = storage.write_version(users, posixpath.join(out_dir, "users"), "batch")
-    write_events(events, posixpath.join(out_dir, "events"), "register")
+    user_dir = posixpath.join(out_dir, "users")
+    label = storage.batch_label(user_dir, t.app_users, t.auth_requests)
+    path = storage.write_version(users, user_dir, label)
+    write_events(events, posixpath.join(out_dir, "sign_up_events"), label)
     return spark.read.parquet(path)
 
 
@@ -27,7 +29,8 @@ def record_logins(spark: SparkSession, folder: str, out_dir: str | None = None)
     t = Tables(spark, folder)
     out_dir = out_dir or storage.new_run_dir(spark, "accounts")
     resolved, events = accounts.record_logins(t.app_users, t.auth_requests)
-    write_events(events, posixpath.join(out_dir, "events"), "login")
+    log_dir = posixpath.join(out_dir, "login_events")
+    write_events(events, log_dir, storage.batch_label(log_dir, t.app_users, t.auth_requests))
     return resolved
 
 

@@ -15,7 +15,12 @@ def event_definitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.event_counts(Tables(spark, folder).user_events, metrics.event_definitions(spark))
+    t = Tables(spark, folder)
+    return metrics.event_counts(t.user_events, t.event_definitions)
+
+
+def daily_acceptance(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.daily_acceptance(Tables(spark, folder).user_events)
 
 
 def most_liked_tracks(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
@@ -57,6 +62,15 @@ FROM user_events e JOIN event_definitions d ON d.event_id = e.event_id
 GROUP BY d.event_name
 """
 
+DAILY_ACCEPTANCE_SQL = """
+SELECT CAST(event_timestamp AS DATE) AS event_date, recommendation_type,
+       count(*) FILTER (event_id = 4) AS likes, count(*) FILTER (event_id = 5) AS dislikes,
+       count(*) FILTER (event_id = 4) / count(*) AS acceptance
+FROM user_events
+WHERE event_id IN (4, 5) AND event_timestamp IS NOT NULL AND recommendation_type IS NOT NULL
+GROUP BY 1, 2
+"""
+
 MOST_LIKED_SQL = """
 WITH clean AS ({clean}),
 top AS (SELECT track_id, count(*) AS like_count,

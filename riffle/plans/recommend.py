@@ -101,7 +101,7 @@ class Recommender:
             "content",
             lambda: rec.recommend_content(
                 self.nearest_tracks, self.i.track_likes, self.i.track_dislikes, self.clean
-            ),
+            ).checkpoint(),
         )
 
     @property
@@ -110,7 +110,7 @@ class Recommender:
             "collab",
             lambda: rec.recommend_collaborative(
                 self.nearest_users, self.i.track_likes, self.i.track_dislikes, self.clean
-            ),
+            ).checkpoint(),
         )
 
     @property
@@ -193,6 +193,19 @@ def cold_start_sample(spark: SparkSession, folder: str) -> DataFrame:
     return Recommender(spark, folder).cold_start_sample()
 
 
+def recent_cold_start(spark: SparkSession, folder: str) -> DataFrame:
+    """What other users liked most recently, for every user without candidates."""
+    r = Recommender(spark, folder)
+    return rec.recent_cold_start(r.cold_users, r.i.track_likes, r.clean)
+
+
+def fetch_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored taste vectors of the users who request recommendations."""
+    i = _inputs(spark, folder)
+    wanted = i.page_interactions.where("action = 'request'").select("user_id")
+    return vectors.fetch(profiles.user_profiles(i.catalog_likes), wanted, "user_id")
+
+
 def recommend(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Recommendations for every account, written as a new version of the recommendations table."""
     out_dir = out_dir or storage.new_run_dir(spark, "recommendations")
@@ -206,7 +219,7 @@ def recommend(spark: SparkSession, folder: str, out_dir: str | None = None) -> D
 _FEATURE_NAMES = FEATURES
 _FEATURE_LIST = ", ".join(f"c.{f}" for f in _FEATURE_NAMES)
 _BUCKET_MEANS = ", ".join(f"avg({f}) AS {f}" for f in _FEATURE_NAMES)
-_WEIGHTED = ", ".join(f"sum(bucket * {f}) / count(*) AS {f}" for f in _FEATURE_NAMES)
+_WEIGHTED = ", ".join(f"sum(bucket * {f}) / count({f}) AS {f}" for f in _FEATURE_NAMES)
 
 # Recency-weighted means per user: quartile times, buckets, bucket means, weighted mean.
 WEIGHTED_MEANS_SQL = f"""
@@ -251,7 +264,7 @@ UNPIVOT (value FOR feature IN ({", ".join(_FEATURE_NAMES)}))
 
 USER_PROFILES_SQL = f"""
 WITH w AS ({WEIGHTED_MEANS_SQL})
-SELECT user_id, [{", ".join(f"round({f}, 3)" for f in _FEATURE_NAMES)}]::DOUBLE[] AS vector, num_tracks FROM w
+SELECT user_id, [{", ".join(f"round({f} + sign({f}) * 1e-9, 3)" for f in _FEATURE_NAMES)}]::DOUBLE[] AS vector, num_tracks FROM w
 """
 
 TRACK_VECTORS_SQL = f"""

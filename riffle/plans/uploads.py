@@ -23,20 +23,23 @@ def import_likes(spark: SparkSession, folder: str, out_dir: str | None = None) -
     i = Inputs(spark, folder)
     out_dir = out_dir or storage.new_run_dir(spark, "uploads")
     counts, new_likes, events = links.import_likes(i.link_uploads, i.track_likes, i.track_dislikes, i.catalog_ids)
-    storage.write_version(new_likes, posixpath.join(out_dir, "likes"), "batch")
-    write_events(events, posixpath.join(out_dir, "events"), "batch")
+    like_dir = posixpath.join(out_dir, "likes")
+    label = storage.batch_label(like_dir, i.link_uploads, i.track_likes, i.track_dislikes)
+    storage.write_version(new_likes, like_dir, label)
+    write_events(events, posixpath.join(out_dir, "events"), label)
     return counts
 
 
-def run_upload_job(inputs: Inputs, uploads: DataFrame, likes: DataFrame, out_dir: str, label: str) -> str:
+def run_upload_job(inputs: Inputs, uploads: DataFrame, likes: DataFrame, out_dir: str) -> str:
     """The whole upload job for one set of files; returns the path of the new like snapshot.
 
-    Writes (all under ``out_dir``, idempotent per ``label``): the report of
+    Writes (all under ``out_dir``, once for the same uploads and likes): the report of
     rejected files and bad links, the code-4 events, the refreshed vectors of
     users who gained likes, and the new like snapshot.
     """
     spark = inputs.spark
     storage.ensure_checkpoint_dir(spark)
+    label = storage.batch_label(posixpath.join(out_dir, "likes"), uploads, likes, inputs.track_dislikes)
     parsed = links.parse_link_files(uploads).checkpoint()
     problems = parsed.where(~F.col("file_ok") | F.col("track_id").isNull()).withColumn(
         "problem", F.when(~F.col("file_ok"), F.lit("rejected_file")).otherwise(F.lit("bad_link"))
@@ -59,5 +62,5 @@ def import_link_files(spark: SparkSession, folder: str, out_dir: str | None = No
     """Like snapshot after importing every uploaded file."""
     i = Inputs(spark, folder)
     out_dir = out_dir or storage.new_run_dir(spark, "uploads")
-    path = run_upload_job(i, i.link_uploads, i.track_likes, out_dir, "batch")
+    path = run_upload_job(i, i.link_uploads, i.track_likes, out_dir)
     return spark.read.parquet(path).select(*fb.SNAPSHOT_COLUMNS)

@@ -51,9 +51,6 @@ class ParquetTableSink(TableSink):
     def write(self, df: DataFrame, label: str) -> None:
         storage.write_version(df, self.table_dir, label)
 
-    def has_label(self, spark, label: str) -> bool:
-        return storage.complete_version_path(spark, self.table_dir, label) is not None
-
     def read(self, spark) -> DataFrame:
         current = self.existing(spark)
         if current is None:

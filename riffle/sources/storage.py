@@ -11,14 +11,16 @@ works on a local disk in tests and on shared cluster storage.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import posixpath
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
-BATCH_PREFIX = "batch="
 
 
 def work_root(spark: SparkSession) -> str:
@@ -73,14 +75,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, posixpath.join(path, "_SUCCESS"))
 
 
-def write_text_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small marker file (used to record a finished step)."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 # --- versioned tables ---------------------------------------------------------
 
 
@@ -142,9 +136,33 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def batch_version(batch_id: int) -> str:
-    """Version label of a micro-batch; zero-padded so labels sort by batch id."""
-    return f"{BATCH_PREFIX}{batch_id:012d}"
+def batch_label(table_dir: str, *inputs: DataFrame) -> str:
+    """Version label for what a job makes of ``inputs``, from their rows.
+
+    A batch with the same rows gets the label it had before, so its results are
+    found and nothing is written twice; any other batch gets a new label, which
+    sorts after all earlier ones.
+    """
+    sums = [
+        df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first() for df in inputs
+    ]
+    content = hashlib.sha256(repr([tuple(s) for s in sums]).encode()).hexdigest()[:16]
+    for name in list_subdirs(inputs[0].sparkSession, table_dir):
+        if name.startswith(VERSION_PREFIX) and name.endswith(f"-{content}"):
+            return name[len(VERSION_PREFIX):]
+    return f"{time.time_ns():020d}-{content}"
+
+
+def stream_label(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """Version label of a micro-batch: the same on a replay, and later than those of older checkpoints.
+
+    Batch numbers start at 0 again with each new checkpoint, so the label starts
+    with the time at which Spark created the checkpoint.
+    """
+    fs, jpath = _fs(spark, posixpath.join(checkpoint_dir, "metadata"))
+    created = fs.getFileStatus(jpath).getModificationTime()
+    query = json.loads(spark.read.text(posixpath.join(checkpoint_dir, "metadata")).first()[0])["id"]
+    return f"stream-{created:015d}-{query[:8]}-{batch_id:012d}"
 
 
 def read_all_versions(spark: SparkSession, table_dir: str, schema) -> DataFrame:

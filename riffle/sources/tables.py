@@ -160,3 +160,16 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the track catalog from its CSV dump: UTF-8, a header line, columns in the order of the schema.
+
+    Fields may hold commas, line breaks and doubled quotes when quoted; an empty
+    field is null. As line breaks may stand inside a field, each file is read by
+    one task, so large dumps should come as several files.
+    """
+    return spark.read.csv(
+        path, schema=TRACK_CATALOG, header=True, quote='"', escape='"', multiLine=True, encoding="UTF-8",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
+    )

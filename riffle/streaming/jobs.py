@@ -5,7 +5,7 @@ keeps its progress in a checkpoint folder, and drains what is there with
 ``trigger(availableNow=True)``. Exactly-once output comes from one of:
 
 * Spark's file sink, whose commit log makes a replayed batch invisible;
-* ``foreachBatch`` writes labelled with the batch id (``storage.write_version``
+* ``foreachBatch`` writes labelled by checkpoint and batch (``storage.write_version``
   skips a label that is already complete), so a replayed batch writes nothing.
 
 Stateful jobs keep their state either in Spark's state store (aggregations,
@@ -16,6 +16,7 @@ overwriting its own input.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 import pandas as pd
@@ -73,8 +74,13 @@ def _drain(writer, name: str) -> None:
 
 
 def _foreach(df: DataFrame, checkpoint_dir: str, name: str, handler, mode: str = "append") -> None:
+    """Drain ``df``, calling ``handler(batch, label)``; a replayed batch has the label it had before."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, storage.stream_label(batch.sparkSession, checkpoint_dir, batch_id))
+
     _drain(
-        df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(handler),
+        df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(handle),
         name,
     )
 
@@ -87,16 +93,16 @@ def stream_prepare_catalog(
 ) -> DataFrame:
     """Clean the raw dump file by file; repeated ids and scaling bounds come from the whole input.
 
-    The fit is a batch aggregate over the source folder, stored once under
-    ``out_dir/fit`` so a restart reuses it; the stream then anti-joins the
-    stored repeated ids and applies the bounds as literals, appending through
-    the exactly-once Parquet file sink.
+    Both are fitted by a batch job over the files that are there. As long as
+    these stay the same, a restart goes on where the stream stopped. Once files
+    have been added, what earlier files gave may have changed: the fit is made
+    anew and all files are streamed into a new version of the clean catalog.
     """
-    fit_dir = posixpath.join(out_dir, "fit")
-    dup_dir = posixpath.join(fit_dir, "duplicates")
-    bounds_dir = posixpath.join(fit_dir, "bounds")
+    raw = spark.read.schema(TRACK_CATALOG).parquet(source_dir)
+    files = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()[:16]
+    fit_dir = posixpath.join(out_dir, "fit", files)
+    dup_dir, bounds_dir = posixpath.join(fit_dir, "duplicates"), posixpath.join(fit_dir, "bounds")
     if storage.complete_version_path(spark, bounds_dir, "fit") is None:
-        raw = spark.read.schema(TRACK_CATALOG).parquet(source_dir)
         duplicates, bounds = cat.catalog_fit(raw)
         storage.write_version(duplicates, dup_dir, "fit")
         storage.write_version(bounds, bounds_dir, "fit")
@@ -107,9 +113,11 @@ def stream_prepare_catalog(
         duplicates=duplicates,
         bounds=bound_row.asDict(),
     )
-    target = posixpath.join(out_dir, "tracks")
+    target = posixpath.join(out_dir, "tracks", files)
     _drain(
-        clean.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", target),
+        clean.writeStream.format("parquet")
+        .option("checkpointLocation", posixpath.join(checkpoint_dir, files))
+        .option("path", target),
         "prepare_catalog",
     )
     return spark.read.parquet(target)
@@ -120,8 +128,8 @@ def stream_load_catalog(
 ) -> None:
     """Append the clean catalog to a relational table, one file per batch, skipping loaded keys."""
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        table.append_new(batch, ["track_id"], label=storage.batch_version(batch_id))
+    def load(batch: DataFrame, label: str) -> None:
+        table.append_new(batch, ["track_id"], label=label)
 
     _foreach(_stream(spark, catalog_dir, CLEAN_SCHEMA, 1), checkpoint_dir, "load_catalog", load)
 
@@ -129,22 +137,18 @@ def stream_load_catalog(
 def stream_load_vectors(spark: SparkSession, catalog_dir: str, collection_dir: str, checkpoint_dir: str) -> DataFrame:
     """Upsert track vectors batch by batch; the newest write of an id wins. Returns the collection."""
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, label: str) -> None:
         rows = vectors.track_vectors(batch).where(F.size("vector") == vectors.DIMENSION)
-        storage.write_version(
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            collection_dir,
-            storage.batch_version(batch_id),
-        )
+        storage.write_version(rows.withColumn("written", F.lit(label)), collection_dir, label)
 
     _foreach(_stream(spark, catalog_dir, CLEAN_SCHEMA, 1), checkpoint_dir, "load_vectors", load)
     return read_vector_collection(spark, collection_dir)
 
 
 def read_vector_collection(spark: SparkSession, collection_dir: str) -> DataFrame:
-    schema = "track_id string, vector array<double>, batch_id bigint"
+    schema = "track_id string, vector array<double>, written string"
     log = storage.read_all_versions(spark, collection_dir, schema)
-    return keep_latest(log, ["track_id"], "batch_id").select("track_id", "vector")
+    return keep_latest(log, ["track_id"], "written").select("track_id", "vector")
 
 
 # --- feedback and profiles -----------------------------------------------------------
@@ -210,15 +214,13 @@ def stream_apply_feedback(
         start = profiles.user_profiles(profiles.catalog_likes(likes, clean))
         storage.write_version(start, profile_dir, "0-start")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        label = storage.batch_version(batch_id)
+    def apply(batch: DataFrame, label: str) -> None:
         if state.done(label) and (profile_dir is None or storage.complete_version_path(spark, profile_dir, label)):
             return
         requests = batch.checkpoint()
-        evaluated, new_likes, new_dislikes = fb.apply_requests(
-            state.before("likes", label), state.before("dislikes", label), catalog_ids, requests
-        )
-        evaluated = evaluated.checkpoint()
+        before = state.before("likes", label), state.before("dislikes", label)
+        evaluated = fb.evaluate_requests(*before, catalog_ids, requests).checkpoint()
+        new_likes, new_dislikes = fb.snapshots_after(*before, evaluated)
         state.write("likes", new_likes, label)
         state.write("dislikes", new_dislikes, label)
         _write_events(fb.feedback_events(evaluated, with_source=True), posixpath.join(state_dir, "events"), label)
@@ -256,8 +258,7 @@ def stream_import_link_files(
     """Import link files as they arrive; each batch writes a like snapshot and its code-4 events."""
     state = SnapshotState(spark, state_dir, likes, dislikes)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        label = storage.batch_version(batch_id)
+    def apply(batch: DataFrame, label: str) -> None:
         if storage.complete_version_path(spark, posixpath.join(state_dir, "events"), label):
             return
         counts, new_likes, events = links.import_likes(batch, state.before("likes", label), dislikes, catalog_ids)
@@ -285,12 +286,14 @@ def stream_append_events(spark: SparkSession, events_dir: str, log_dir: str, che
     return spark.read.parquet(log_dir)
 
 
-def stream_event_counts(spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_event_counts(
+    spark: SparkSession, events_dir: str, definitions: DataFrame, out_dir: str, checkpoint_dir: str
+) -> DataFrame:
     """Event counts per name in the state store; each batch writes the complete current table."""
-    counts = metrics.event_counts(_stream(spark, events_dir, USER_EVENTS, 1), metrics.event_definitions(spark))
+    counts = metrics.event_counts(_stream(spark, events_dir, USER_EVENTS, 1), definitions)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        storage.write_version(batch, out_dir, storage.batch_version(batch_id))
+    def publish(batch: DataFrame, label: str) -> None:
+        storage.write_version(batch, out_dir, label)
 
     _foreach(counts, checkpoint_dir, "event_counts", publish, mode="complete")
     return storage.read_latest(spark, out_dir)
@@ -299,12 +302,10 @@ def stream_event_counts(spark: SparkSession, events_dir: str, out_dir: str, chec
 def _keyed_count_log(
     spark: SparkSession, counts: DataFrame, log_dir: str, checkpoint_dir: str, name: str
 ) -> None:
-    """Run a streaming count in update mode, logging each batch's changed keys with the batch id."""
+    """Run a streaming count in update mode, logging each batch's changed keys with the batch's label."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        storage.write_version(
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), log_dir, storage.batch_version(batch_id)
-        )
+    def publish(batch: DataFrame, label: str) -> None:
+        storage.write_version(batch.withColumn("written", F.lit(label)), log_dir, label)
 
     _foreach(counts, checkpoint_dir, name, publish, mode="update")
 
@@ -313,8 +314,8 @@ def stream_daily_activity(spark: SparkSession, events_dir: str, log_dir: str, ch
     """Daily activity kept over the stream; a late row still counts toward its own date."""
     counts = metrics.user_day_counts(_stream(spark, events_dir, USER_EVENTS, 1))
     _keyed_count_log(spark, counts, log_dir, checkpoint_dir, "daily_activity")
-    schema = "event_date date, event_id int, user_id bigint, n bigint, batch_id bigint"
-    latest = keep_latest(storage.read_all_versions(spark, log_dir, schema), ["event_date", "event_id", "user_id"], "batch_id")
+    schema = "event_date date, event_id int, user_id bigint, n bigint, written string"
+    latest = keep_latest(storage.read_all_versions(spark, log_dir, schema), ["event_date", "event_id", "user_id"], "written")
     return metrics.daily_activity_from_counts(latest)
 
 
@@ -324,8 +325,8 @@ def stream_most_liked_tracks(
     """Full per-track liked-recommendation counts as stream state; the top list is cut on read."""
     counts = metrics.liked_track_counts(_stream(spark, events_dir, USER_EVENTS, 1))
     _keyed_count_log(spark, counts, log_dir, checkpoint_dir, "most_liked")
-    schema = "track_id string, like_count bigint, batch_id bigint"
-    latest = keep_latest(storage.read_all_versions(spark, log_dir, schema), ["track_id"], "batch_id")
+    schema = "track_id string, like_count bigint, written string"
+    latest = keep_latest(storage.read_all_versions(spark, log_dir, schema), ["track_id"], "written")
     return metrics.top_liked(latest, clean, limit)
 
 

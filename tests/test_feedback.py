@@ -54,12 +54,10 @@ def test_apply_feedback_matches_simulation(spark, folder_name):
     rows = feedback.apply_feedback(spark, folder, out).collect()
     got = {}
     for r in rows:
-        got.setdefault((r.user_id, r.track_id, r.kind), r.update_timestamp)
-    # repeated snapshot keys (odd data) collapse to their earliest time in the simulation
-    assert set(got) == set(expected)
-    assert all(got[k] == expected[k] or k[2] for k in expected)
-    diff = [k for k in expected if got[k] != expected[k]]
-    assert len(diff) == 0 or folder_name == "odd", diff[:5]
+        key = (r.user_id, r.track_id, r.kind)
+        got[key] = min(got.get(key, r.update_timestamp), r.update_timestamp)
+    # Repeated snapshot keys count with their earliest time in the simulation.
+    assert got == expected
 
 
 def test_replay_writes_nothing_new(spark, sf001):
