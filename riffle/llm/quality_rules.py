@@ -2,13 +2,14 @@
 
 Each rule votes for good or bad text, or abstains. No labels are needed:
 expectation-maximisation finds how often each rule is right from how the rules
-agree over the whole corpus. A document is kept when good text is the more
+agree over all documents that pass the base check. A document is kept when good text is the more
 probable explanation of its votes, so one odd figure alone does not drop it.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,16 @@ from riffle.llm.tables import stored
 
 WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-ROUNDS = 25
+ROUNDS = 40
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Share of a measure per word, up to which a rule votes good, and from which it votes bad.
+# A measure's share of another, up to which a rule votes good, and from which it votes bad.
 _SHARES = {
-    "symbols": ("n_symbols", 0.01, 0.1),
-    "lines": ("n_dup_lines", 0.002, 0.03),
-    "repeats": ("n_repeat_words", 0.1, 0.3),
+    "symbols": ("n_symbols", "n_words", 0.01, 0.1),
+    "symbol_chars": ("n_symbols", "word_chars", 0.002, 0.02),
+    "lines": ("n_dup_lines", "n_words", 0.002, 0.03),
+    "repeats": ("n_repeat_words", "n_words", 0.1, 0.3),
 }
 RULES = [*_SHARES, "length", "word_length"]
 
@@ -78,48 +80,59 @@ def _covered(starts: str) -> Column:
 def _votes() -> dict[str, Column]:
     """1 for good, -1 for bad, 0 for no vote."""
     vote = lambda good, bad: F.when(good, 1).when(bad, -1).otherwise(0)
-    share = {r: F.col(c) / F.greatest("n_words", F.lit(1)) for r, (c, _, _) in _SHARES.items()}
+    share = {r: F.col(part) / F.greatest(whole, F.lit(1)) for r, (part, whole, _, _) in _SHARES.items()}
     mean = F.col("word_chars") / F.greatest("n_words", F.lit(1))
-    votes = {r: vote(share[r] <= good, share[r] >= bad) for r, (_, good, bad) in _SHARES.items()}
+    votes = {r: vote(share[r] <= good, share[r] >= bad) for r, (_, _, good, bad) in _SHARES.items()}
     votes["length"] = vote(F.col("n_words") >= 80, F.col("n_words") < 50)
     votes["word_length"] = vote(mean.between(3, 10), ~mean.between(2, 15))
     return votes
 
 
-def _posterior(accuracy: dict[str, float], prior: float) -> Column:
-    """Probability of good text, given the votes."""
-    logit = lambda p: math.log(p / (1 - p))
-    evidence = sum((F.col(r) * logit(accuracy[r]) for r in RULES), F.lit(logit(prior)))
+@dataclass
+class Reliability:
+    """How often a rule votes bad, when it votes, on poor and on good text."""
+
+    poor: float = 0.5
+    good: float = 0.02
+
+
+def _posterior(rules: dict[str, Reliability], prior: float) -> Column:
+    """Probability of good text, given the votes and the share of good text."""
+    evidence = F.lit(math.log(prior / (1 - prior)))
+    for name, rule in rules.items():
+        for_good, for_bad = math.log((1 - rule.good) / (1 - rule.poor)), math.log(rule.good / rule.poor)
+        evidence += F.when(F.col(name) > 0, for_good).when(F.col(name) < 0, for_bad).otherwise(0.0)
     return 1 / (1 + F.exp(-evidence))
 
 
-def rule_accuracies(votes: DataFrame) -> tuple[dict[str, float], float]:
-    """How often each rule's votes are right, and the share of good text.
+def rule_reliability(votes: DataFrame) -> tuple[dict[str, Reliability], float]:
+    """The reliability of every rule, and the share of good text.
 
     Works on the number of documents with each combination of votes, at most
     three to the power of the rules.
     """
     patterns = stored(votes.groupBy(*RULES).agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
-    accuracy, prior = dict.fromkeys(RULES, 0.8), 0.8
+    rules, prior = {r: Reliability() for r in RULES}, 0.9
     for _ in range(ROUNDS):
-        good = patterns.withColumn("p", _posterior(accuracy, prior))
-        right = lambda r: F.when(F.col(r) > 0, F.col("p")).when(F.col(r) < 0, 1 - F.col("p")).otherwise(0)
-        row = good.agg(
-            F.sum(F.col("n") * F.col("p")).alias("good"),
-            F.sum("n").alias("all"),
-            *[F.sum(F.col("n") * right(r)).alias(r) for r in RULES],
-            *[F.sum(F.col("n") * F.abs(F.col(r))).alias(f"{r}_votes") for r in RULES],
-        ).first()
+        shares = patterns.withColumn("good", F.col("n") * _posterior(rules, prior)).withColumn("poor", F.col("n") - F.col("good"))
+        sums = [F.sum("good").alias("good"), F.sum("n").alias("all")]
+        for r in RULES:
+            for kind in ("good", "poor"):
+                sums.append(F.sum(F.when(F.col(r) != 0, F.col(kind)).otherwise(0)).alias(f"{r}_{kind}"))
+                sums.append(F.sum(F.when(F.col(r) < 0, F.col(kind)).otherwise(0)).alias(f"{r}_{kind}_bad"))
+        row = shares.agg(*sums).first()
         if not row["all"]:
             break
-        # The bounds keep a rule from being turned round or trusted blindly; one more vote of each kind smooths.
-        held = lambda p: min(max(p, 0.55), 0.98)
-        after = {r: held((row[r] + 4) / (row[f"{r}_votes"] + 5)) for r in RULES}
-        moved = max(abs(after[r] - accuracy[r]) for r in RULES)
-        accuracy, prior = after, held((row["good"] + 4) / (row["all"] + 5))
+        # A few votes as first supposed keep the figures off 0 and 1.
+        after = {
+            r: Reliability((row[f"{r}_poor_bad"] + 1) / (row[f"{r}_poor"] + 2), (row[f"{r}_good_bad"] + 0.1) / (row[f"{r}_good"] + 5))
+            for r in RULES
+        }
+        moved = max(abs(after[r].poor - rules[r].poor) + abs(after[r].good - rules[r].good) for r in RULES)
+        rules, prior = after, (row["good"] + 9) / (row["all"] + 10)
         if moved < 1e-4:
             break
-    return accuracy, prior
+    return rules, prior
 
 
 def quality_by_rules(docs: DataFrame) -> DataFrame:
@@ -135,8 +148,8 @@ def quality_by_rules(docs: DataFrame) -> DataFrame:
     """
     measures = stored(text_measures(docs), "text-measures")
     votes = measures.withColumns(_votes())
-    accuracy, prior = rule_accuracies(votes)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = votes.withColumns({"quality": _posterior(accuracy, prior), "base_failed": failed})
+    rules, prior = rule_reliability(votes.where(~failed))
+    judged = votes.withColumns({"quality": _posterior(rules, prior), "base_failed": failed})
     kept = ~F.col("base_failed") & (F.col("quality") >= 0.5)
     return judged.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"), "quality")

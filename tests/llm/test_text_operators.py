@@ -260,18 +260,26 @@ def test_text_measures_and_base_check(docs):
 
 
 def test_rules_learn_which_of_them_to_trust(spark):
-    """Made-up votes: four rules are right nine times in ten, one is a coin toss."""
+    """Made-up votes: five rules are right nine times in ten, one is a coin toss."""
     random = np.random.RandomState(3)
     good = random.rand(4000) < 0.7
-    right = random.rand(4000, 5) < [0.9, 0.9, 0.9, 0.9, 0.5]
+    right = random.rand(4000, 6) < [0.9, 0.9, 0.9, 0.9, 0.9, 0.5]
     votes = np.where(right == good[:, None], 1, -1)
-    accuracy, prior = quality_rules.rule_accuracies(spark.createDataFrame(votes.tolist(), [*quality_rules.RULES]))
-    values = [accuracy[r] for r in quality_rules.RULES]
-    assert all(abs(v - 0.9) < 0.03 for v in values[:4])
-    assert values[4] < 0.6
+    rules, prior = quality_rules.rule_reliability(spark.createDataFrame(votes.tolist(), [*quality_rules.RULES]))
+    *trusted, coin = [rules[r] for r in quality_rules.RULES]
+    assert all(abs(r.poor - 0.9) < 0.04 and abs(r.good - 0.1) < 0.04 for r in trusted)
+    assert abs(coin.poor - coin.good) < 0.06
     assert abs(prior - 0.7) < 0.03
 
 
+def test_rules_drop_poor_and_keep_good_documents(spark, data_dir):
+    read = lambda name: spark.read.parquet(posixpath.join(data_dir, "sf0.01", f"{name}.parquet"))
+    result = quality_rules.quality_by_rules(read("documents")).drop("quality").join(read("labels"), "doc_id").where("not base_failed")
+    kept = {r["quality"]: r["kept"] for r in result.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.97
+    assert kept[0] < 0.2
+
+
 def test_shards(docs):
     df, rows = docs
     result = sharding.balanced_shards(df, 4).collect()
