@@ -178,10 +178,12 @@ class SnapshotState:
         storage.write_version(df, posixpath.join(self.state_dir, kind), label)
 
     def done(self, label: str) -> bool:
-        return all(
-            storage.complete_version_path(self.spark, posixpath.join(self.state_dir, k), label) is not None
-            for k in ("likes", "dislikes", "events")
-        )
+        return storage.complete_version_path(self.spark, posixpath.join(self.state_dir, "applied"), label) is not None
+
+    def not_applied(self, requests: DataFrame) -> DataFrame:
+        """Requests that no earlier batch applied, also when the stream starts over with a new checkpoint."""
+        applied = storage.read_all_versions(self.spark, posixpath.join(self.state_dir, "applied"), "seq bigint")
+        return requests.join(applied, "seq", "left_anti").select(*requests.columns)
 
 
 def _write_events(events: DataFrame, log_dir: str, label: str) -> None:
@@ -215,9 +217,9 @@ def stream_apply_feedback(
         storage.write_version(start, profile_dir, "0-start")
 
     def apply(batch: DataFrame, label: str) -> None:
-        if state.done(label) and (profile_dir is None or storage.complete_version_path(spark, profile_dir, label)):
+        if state.done(label):
             return
-        requests = batch.checkpoint()
+        requests = state.not_applied(batch).checkpoint()
         before = state.before("likes", label), state.before("dislikes", label)
         evaluated = fb.evaluate_requests(*before, catalog_ids, requests).checkpoint()
         new_likes, new_dislikes = fb.snapshots_after(*before, evaluated)
@@ -236,6 +238,8 @@ def stream_apply_feedback(
             emptied = touched.join(fresh.select("user_id"), "user_id", "left_anti")
             updated = vectors.upsert(vectors.delete(previous, emptied, "user_id"), fresh, "user_id")
             storage.write_version(updated, profile_dir, label)
+        # Written last: a batch that was cut short is completed when it comes again.
+        state.write("applied", requests.select("seq"), label)
 
     _foreach(_stream(spark, requests_dir, FEEDBACK_REQUESTS, files_per_batch), checkpoint_dir, "apply_feedback", apply)
     return state
