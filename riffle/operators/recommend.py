@@ -74,7 +74,8 @@ def recommend_collaborative(
         clean.select("track_id"), "track_id"
     )
     return (
-        neighbours.select("user_id", "neighbour_id", "score")
+        # A user's own likes are all seen.
+        neighbours.where("user_id <> neighbour_id").select("user_id", "neighbour_id", "score")
         .join(neighbour_likes, "neighbour_id")
         .join(_seen_pairs(likes, dislikes), PAIR, "left_anti")
         .join(_metadata(clean), "track_id")

@@ -1,20 +1,16 @@
 """Exact cosine top-k between two sets of vectors, as a blocked similarity join.
 
-Every query vector must be scored against every item vector, the one
-quadratic step of the recommender. Spark has no cosine join, and a cross join
-with a 16-term expression per pair would push every pair through the
-shuffle. Instead:
-
-1. both sides are hashed into blocks: queries into ``U`` blocks, items into
-   ``T`` blocks, with ``U`` and ``T`` chosen from the row counts so one block
-   pair fits comfortably in a task's memory;
-2. each query row is replicated to the ``T`` item blocks and each item row to
-   the ``U`` query blocks, so block pair ``(u, t)`` meets in one cogroup;
-3. inside a task, NumPy multiplies the normalised blocks in bounded chunks
-   and keeps, per query, its best ``k`` items of that block (plus any item
-   tied with the k-th within rounding, so no cross-block tie can be lost);
-4. Spark ranks the at most ``T * k`` survivors per query. When ``T == 1`` the
-   task's ranking is already final and that shuffle is skipped.
+Every query vector is scored against every item vector, the one quadratic step of
+the recommender. Bounds on groups of similar items would spare less than half of
+the pairs here, as taste vectors lie between all groups, so the work is kept cheap
+per pair instead:
+
+1. both sides are hashed into blocks, ``U`` of queries and ``T`` of items, sized
+   so that one pair of blocks fits comfortably in a task's memory. Large blocks
+   keep the copies few: items are sent ``U`` times, queries ``T`` times;
+2. the task of a pair of blocks multiplies them in bounded chunks and returns, for
+   each query, its best ``k`` items of that block;
+3. Spark ranks the at most ``T * k`` rows of each query.
 
 Ranking is by the score rounded to 9 places, descending, then item id
 ascending. Vectors with a null component or a zero norm take part in no pair.
@@ -25,19 +21,19 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riffle.sources.storage import ensure_checkpoint_dir
-
-# Rows of (query x item) scores materialised at once inside a task.
-CHUNK_CELLS = 8_000_000
-# Target block sizes: query rows and item rows per block pair.
-QUERY_BLOCK = 4096
+# Scores held at once inside a task.
+CHUNK_CELLS = 4_000_000
+# Most rows of a block.
+QUERY_BLOCK = 32_768
 ITEM_BLOCK = 100_000
-TIE_SLACK = 1e-8
+TASKS_PER_CORE = 2
+PLACES = 1e9  # scores are ranked as whole numbers of 1e-9
 
 
 def scorable(df: DataFrame, vector: str = "vector", dim: int | None = None) -> DataFrame:
@@ -51,70 +47,56 @@ def scorable(df: DataFrame, vector: str = "vector", dim: int | None = None) -> D
     return df.where(ok)
 
 
-def _expand(df: DataFrame, vector: str, dim: int) -> list:
-    return [F.col(vector)[i].cast("double").alias(f"_f{i}") for i in range(dim)]
-
-
 def _block_counts(n_query: int, n_item: int, parallelism: int) -> tuple[int, int]:
     t = max(1, math.ceil(n_item / ITEM_BLOCK))
-    u = max(1, math.ceil(n_query / QUERY_BLOCK), math.ceil(parallelism / t))
-    u = min(u, max(1, n_query))
-    return u, t
-
-
-def _topk_block(dim: int, final: bool):
-    fcols = [f"_f{i}" for i in range(dim)]
-    empty = {"_qnum": [], "_inum": [], "score": [], "rank": []}
-
-    def run(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or idf.empty:
-            return pd.DataFrame(empty)
-        Q = qdf[fcols].to_numpy(dtype=np.float64)
-        Q = Q / np.linalg.norm(Q, axis=1, keepdims=True)
-        M = idf[fcols].to_numpy(dtype=np.float64)
-        M = M / np.linalg.norm(M, axis=1, keepdims=True)
-        item_nums = idf["_inum"].to_numpy(dtype=np.int64)
-        # ties are broken by the item id itself, so rank the ids once per block
-        order = np.argsort(idf["_iid"].to_numpy(), kind="stable")
-        id_rank = np.empty(len(order), dtype=np.int64)
-        id_rank[order] = np.arange(len(order))
-        ks = qdf["_k"].to_numpy(dtype=np.int64)
-        qnums = qdf["_qnum"].to_numpy(dtype=np.int64)
-        n_items = M.shape[0]
-        step = max(1, CHUNK_CELLS // max(1, n_items))
-        out_q, out_i, out_s, out_r = [], [], [], []
-        for start in range(0, Q.shape[0], step):
-            S = Q[start:start + step] @ M.T
-            for row in range(S.shape[0]):
-                s = S[row]
-                k = int(min(ks[start + row], n_items))
-                if k <= 0:
-                    continue
-                if k < n_items:
-                    part = np.argpartition(-s, k - 1)
-                    kth = s[part[k - 1]]
-                    cand = np.nonzero(s >= kth - TIE_SLACK)[0]
-                else:
-                    cand = np.arange(n_items)
-                ranked = cand[np.lexsort((id_rank[cand], -np.round(s[cand], 9)))]
-                if final:
-                    ranked = ranked[:k]
-                out_q.append(np.full(len(ranked), qnums[start + row], dtype=np.int64))
-                out_i.append(item_nums[ranked])
-                out_s.append(s[ranked])
-                out_r.append(np.arange(1, len(ranked) + 1, dtype=np.int32))
-        if not out_q:
-            return pd.DataFrame(empty)
-        return pd.DataFrame(
-            {
-                "_qnum": np.concatenate(out_q),
-                "_inum": np.concatenate(out_i),
-                "score": np.concatenate(out_s),
-                "rank": np.concatenate(out_r),
-            }
-        )
-
-    return run
+    u = max(math.ceil(n_query / QUERY_BLOCK), math.ceil(TASKS_PER_CORE * parallelism / t))
+    return max(1, min(u, n_query)), t
+
+
+def _unit_rows(table: pa.Table) -> np.ndarray:
+    """The vectors of a block, scaled to length 1."""
+    flat = pc.list_flatten(table.column("vector")).to_numpy()
+    rows = flat.reshape(table.num_rows, -1)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _best_of_blocks(queries: pa.Table, items: pa.Table) -> pa.Table:
+    """The best ``k`` items of one block for each query of another."""
+    queries = queries.sort_by("k")  # chunks then hold queries of much the same k
+    items = items.sort_by("item")  # an item's number breaks ties as its id would
+    found = _best_pairs(queries, items) if queries.num_rows and items.num_rows else []
+    none = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    row, item, score = (pa.array(np.concatenate(x)) for x in zip(none, *found))
+    return pa.table(
+        {
+            "query": queries.column("query").take(row),
+            "k": queries.column("k").take(row),
+            "item": items.column("item").take(item),
+            "score": score,
+        }
+    )
+
+
+def _best_pairs(queries: pa.Table, items: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row numbers and scores of each query's best items, chunk by chunk."""
+    vectors, others = _unit_rows(queries), _unit_rows(items).T
+    n = items.num_rows
+    wanted = np.minimum(queries.column("k").to_numpy(), n)
+    chunk = max(1, CHUNK_CELLS // n)
+    found = []
+    for start in range(0, len(vectors), chunk):
+        scores = vectors[start : start + chunk] @ others
+        k = wanted[start : start + chunk]
+        most = int(k[-1])
+        # One whole number per pair, smaller for better scores and, among equal ones, for earlier items.
+        order = -np.rint(scores * PLACES).astype(np.int64) * n + np.arange(n)
+        if most < n:
+            order = np.partition(order, most, axis=1)[:, :most]
+        best = np.sort(order, axis=1) % n
+        row, place = np.nonzero(np.arange(most) < k[:, None])
+        item = best[row, place]
+        found.append((row + start, item, scores[row, item]))
+    return found
 
 
 def cosine_top_k(
@@ -131,70 +113,32 @@ def cosine_top_k(
     """For every query row, its best ``k`` items by cosine: (query, item, score, rank).
 
     ``k`` is an int or a Column evaluated on ``queries`` (a per-query count).
-    Both sides get a numeric surrogate key and are checkpointed, so the
-    Python tasks exchange only numbers with the JVM and the keys stay stable.
+    Ids are unique on each side. Both inputs are counted first, so pass stored
+    or cheap ones.
     """
-    spark = queries.sparkSession
-    ensure_checkpoint_dir(spark)
-    out_query = out_query or query_id
-    out_item = out_item or item_id
     k_col = F.lit(k) if isinstance(k, int) else k
-    q = (
-        scorable(queries, vector, dim)
-        .select(F.col(query_id).alias("_qid"), k_col.cast("int").alias("_k"), *_expand(queries, vector, dim))
-        .withColumn("_qnum", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    i = (
-        scorable(items, vector, dim)
-        .select(F.col(item_id).alias("_iid"), *_expand(items, vector, dim))
-        .withColumn("_inum", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    n_query, n_item = q.count(), i.count()
-    if n_query == 0 or n_item == 0:
-        return _empty(queries, items, query_id, item_id, out_query, out_item)
-    parallelism = spark.sparkContext.defaultParallelism
-    u, t = _block_counts(n_query, n_item, parallelism)
-    # Block ids are ints on both sides: cogroup keys must have identical types.
-    q_rep = q.withColumn("_qb", F.pmod(F.xxhash64("_qnum"), F.lit(u)).cast("int")).withColumn(
-        "_ib", F.explode(F.sequence(F.lit(0), F.lit(t - 1)))
-    )
-    i_rep = i.withColumn("_ib", F.pmod(F.xxhash64("_inum"), F.lit(t)).cast("int")).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(u - 1)))
-    )
-    final = t == 1
-    scored = (
-        q_rep.groupBy("_qb", "_ib")
-        .cogroup(i_rep.groupBy("_qb", "_ib"))
-        .applyInPandas(_topk_block(dim, final), "_qnum bigint, _inum bigint, score double, rank int")
-    )
-    scored = scored.join(i.select("_inum", "_iid"), "_inum").join(q.select("_qnum", "_qid", "_k"), "_qnum")
-    if not final:
-        w = Window.partitionBy("_qnum").orderBy(F.round("score", 9).desc(), F.col("_iid"))
-        scored = (
-            scored.drop("rank")
-            .withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= F.col("_k"))
-        )
-    return scored.select(
-        F.col("_qid").alias(out_query),
-        F.col("_iid").alias(out_item),
-        "score",
-        F.col("rank").cast("int").alias("rank"),
-    )
-
-
-def _empty(queries, items, query_id, item_id, out_query, out_item) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField(out_query, queries.schema[query_id].dataType),
-            T.StructField(out_item, items.schema[item_id].dataType),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("rank", T.IntegerType()),
-        ]
+    values = F.col(vector).cast("array<double>").alias("vector")
+    q = scorable(queries, vector, dim).select(F.col(query_id).alias("query"), k_col.cast("int").alias("k"), values)
+    i = scorable(items, vector, dim).select(F.col(item_id).alias("item"), values)
+    u, t = _block_counts(q.count(), i.count(), queries.sparkSession.sparkContext.defaultParallelism)
+
+    def block(name: str, blocks: int):
+        return F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    by = ["query_block", "item_block"]
+    q_blocks = q.where("k > 0").withColumn(by[0], block("query", u)).withColumn(by[1], every(t)).groupBy(*by)
+    i_blocks = i.withColumn(by[1], block("item", t)).withColumn(by[0], every(u)).groupBy(*by)
+    columns = [q.schema["query"], q.schema["k"], i.schema["item"], T.StructField("score", T.DoubleType())]
+    scored = q_blocks.cogroup(i_blocks).applyInArrow(_best_of_blocks, T.StructType(columns))
+    order = Window.partitionBy("query").orderBy(F.round(F.col("score") * PLACES).desc(), "item")
+    return (
+        scored.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= F.col("k"))
+        .select(F.col("query").alias(out_query or query_id), F.col("item").alias(out_item or item_id), "score", "rank")
     )
-    return queries.sparkSession.createDataFrame([], schema)
 
 
 def track_candidate_count(num_tracks) -> object:
