@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riffle.functions.ordinal import with_group_ordinal
 from riffle.operators.catalog import CLEAN_COLUMNS
 
 
@@ -13,14 +14,13 @@ def list_tracks(snapshot: DataFrame, users: DataFrame, clean: DataFrame) -> Data
 
     ``position`` numbers each user's rows by time, then track id.
     """
-    w = Window.partitionBy("user_id").orderBy("update_timestamp", "track_id")
-    return (
+    known = (
         snapshot.select("user_id", "track_id", "update_timestamp")
         .join(users.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
         .join(clean.select("track_id", "track_name", "artist_name", "year"), "track_id")
-        .withColumn("position", F.row_number().over(w).cast("int"))
-        .select("user_id", "position", "track_id", "track_name", "artist_name", "year")
     )
+    numbered = with_group_ordinal(known, "user_id", ["update_timestamp", "track_id"])
+    return numbered.select("user_id", "position", "track_id", "track_name", "artist_name", "year")
 
 
 def track_features(snapshot: DataFrame, clean: DataFrame) -> DataFrame:

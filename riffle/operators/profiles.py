@@ -10,20 +10,22 @@ For one user with ``n`` catalog likes:
   profile is ``sum(bucket * mean of the bucket) / number of non-empty
   buckets``. Later likes weigh more, and components may exceed 1.
 
-The plan is one shuffle by ``user_id``: the ordered window that numbers the
-likes, the whole-partition window that picks the quartiles, and both
-aggregations reuse that partitioning.
+Likes are numbered in parallel in order of user and time, the quartile times are
+looked up by number, and the bucket means are combined before the shuffle, so no
+task has to hold all likes of a user.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffle.functions.columns import FEATURES, SHORT_HISTORY_SECONDS, seconds_between
+from riffle.functions.ordinal import group_ends, with_group_spans, with_ordinal
 
 QUARTILES = (0.25, 0.5, 0.75)
 PROFILE_DECIMALS = 3
+TIME_ORDER = ["update_timestamp", "track_id"]  # the id parts likes of one bulk import
 
 
 def catalog_likes(likes: DataFrame, clean: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -33,44 +35,29 @@ def catalog_likes(likes: DataFrame, clean: DataFrame, features: list[str] = FEAT
     )
 
 
-def _with_quartiles(cl: DataFrame) -> DataFrame:
-    """Each catalog like with its user's n, quartile times, first and last time."""
-    ordered = Window.partitionBy("user_id").orderBy("update_timestamp")
-    whole = Window.partitionBy("user_id")
+def _quartiles(rows: DataFrame) -> DataFrame:
+    """Per user, from likes numbered in order of time: count, first and last time, quartile times, span."""
     ts = F.col("update_timestamp")
-    x = cl.withColumn("_idx", F.row_number().over(ordered) - 1).withColumn(
-        "num_tracks", F.count(F.lit(1)).over(whole)
-    )
-    picks = {
-        f"q{i + 1}": F.max(
-            F.when(F.col("_idx") == F.bround((F.col("num_tracks") - 1) * F.lit(p), 0), ts)
-        ).over(whole)
-        for i, p in enumerate(QUARTILES)
-    }
-    picks["first_ts"] = F.min(ts).over(whole)
-    picks["last_ts"] = F.max(ts).over(whole)
-    x = x.withColumns(picks)
+    ends = group_ends(rows, "user_id", F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+    ends = ends.withColumn("num_tracks", F.col("_last") - F.col("_first") + 1)
+    wanted = [F.col("_first") + F.bround((F.col("num_tracks") - 1) * F.lit(p), 0).cast("bigint") for p in QUARTILES]
+    picked = ends.select("*", F.posexplode(F.array(*wanted)).alias("_quartile", "_row"))
+    picked = picked.join(rows.select("_row", "update_timestamp"), "_row")
+    times = [F.max(F.when(F.col("_quartile") == i, ts)).alias(f"q{i + 1}") for i in range(len(QUARTILES))]
     span = seconds_between(F.col("first_ts"), F.col("last_ts"))
-    return x.withColumn("span_seconds", span).withColumn(
-        "short_history", F.col("span_seconds") < F.lit(SHORT_HISTORY_SECONDS)
+    return (
+        picked.groupBy(ends.columns)
+        .agg(*times)
+        .withColumn("span_seconds", span)
+        .withColumn("short_history", F.col("span_seconds") < F.lit(SHORT_HISTORY_SECONDS))
     )
 
 
 def like_time_quartiles(cl: DataFrame) -> DataFrame:
     """Per user: n, first time, q1-q3, last time, span in seconds and the short-history flag."""
-    return (
-        _with_quartiles(cl.select("user_id", "update_timestamp"))
-        .groupBy("user_id")
-        .agg(
-            F.first("num_tracks").cast("bigint").alias("num_tracks"),
-            F.first("first_ts").alias("first_ts"),
-            F.first("q1").alias("q1"),
-            F.first("q2").alias("q2"),
-            F.first("q3").alias("q3"),
-            F.first("last_ts").alias("last_ts"),
-            F.first("span_seconds").alias("span_seconds"),
-            F.first("short_history").alias("short_history"),
-        )
+    rows = with_ordinal(cl.select("user_id", *TIME_ORDER), ["user_id", *TIME_ORDER], "_row", start=0)
+    return _quartiles(rows).select(
+        "user_id", "num_tracks", "first_ts", "q1", "q2", "q3", "last_ts", "span_seconds", "short_history"
     )
 
 
@@ -79,7 +66,7 @@ def weighted_features(cl: DataFrame, features: list[str] = FEATURES) -> DataFram
 
     A period in which no liked track has a value of a feature doesn't count for it.
     """
-    x = _with_quartiles(cl)
+    x = with_group_spans(cl, "user_id", TIME_ORDER, _quartiles)
     ts = F.col("update_timestamp")
     bucket = F.when(F.col("short_history"), F.lit(1)).otherwise(
         1

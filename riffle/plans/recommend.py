@@ -55,13 +55,11 @@ def disliked_track_features(spark: SparkSession, folder: str) -> DataFrame:
 class Recommender:
     """All recommendation stages of one folder, sharing one set of profiles.
 
-    Profiles and track vectors are checkpointed once (to the shared folder of
-    ``spark.checkpoint.dir``) because both similarity searches and the
-    candidate joins read them again.
+    The clean catalog, the profiles and, where more than one step needs them, both
+    candidate lists are stored once under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: int = rec.DEFAULT_SEED):
-        storage.ensure_checkpoint_dir(spark)
         self.spark = spark
         self.i = Inputs(spark, folder)
         self.seed = seed
@@ -74,13 +72,15 @@ class Recommender:
 
     @property
     def clean(self) -> DataFrame:
-        return self._memo("clean", lambda: self.i.clean.checkpoint())
+        return self._memo("clean", lambda: storage.stored(self.i.clean, "clean-catalog"))
 
     @property
     def profiles(self) -> DataFrame:
         return self._memo(
             "profiles",
-            lambda: profiles.user_profiles(profiles.catalog_likes(self.i.track_likes, self.clean)).checkpoint(),
+            lambda: storage.stored(
+                profiles.user_profiles(profiles.catalog_likes(self.i.track_likes, self.clean)), "profiles"
+            ),
         )
 
     @property
@@ -95,27 +95,22 @@ class Recommender:
     def nearest_users(self) -> DataFrame:
         return self._memo("nu", lambda: similarity.nearest_users(self.profiles))
 
+    def recommend_content(self) -> DataFrame:
+        return rec.recommend_content(self.nearest_tracks, self.i.track_likes, self.i.track_dislikes, self.clean)
+
+    def recommend_collaborative(self) -> DataFrame:
+        return rec.recommend_collaborative(self.nearest_users, self.i.track_likes, self.i.track_dislikes, self.clean)
+
+    def merge_candidates(self) -> DataFrame:
+        return rec.merge_candidates(self.recommend_content(), self.recommend_collaborative())
+
     @property
     def content(self) -> DataFrame:
-        return self._memo(
-            "content",
-            lambda: rec.recommend_content(
-                self.nearest_tracks, self.i.track_likes, self.i.track_dislikes, self.clean
-            ).checkpoint(),
-        )
+        return self._memo("content", lambda: storage.stored(self.recommend_content(), "content"))
 
     @property
     def collaborative(self) -> DataFrame:
-        return self._memo(
-            "collab",
-            lambda: rec.recommend_collaborative(
-                self.nearest_users, self.i.track_likes, self.i.track_dislikes, self.clean
-            ).checkpoint(),
-        )
-
-    @property
-    def merged(self) -> DataFrame:
-        return self._memo("merged", lambda: rec.merge_candidates(self.content, self.collaborative))
+        return self._memo("collab", lambda: storage.stored(self.recommend_collaborative(), "collaborative"))
 
     @property
     def trending(self) -> DataFrame:
@@ -161,11 +156,11 @@ def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_content(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).content
+    return Recommender(spark, folder).recommend_content()
 
 
 def recommend_collaborative(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).collaborative
+    return Recommender(spark, folder).recommend_collaborative()
 
 
 def seen_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,11 +169,11 @@ def seen_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).merged
+    return Recommender(spark, folder).merge_candidates()
 
 
 def export_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return rec.export_recommendations(Recommender(spark, folder).merged)
+    return rec.export_recommendations(Recommender(spark, folder).merge_candidates())
 
 
 def trending_tracks(spark: SparkSession, folder: str) -> DataFrame:

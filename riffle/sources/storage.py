@@ -47,6 +47,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return posixpath.join(work_root(spark), name, f"run-{token}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table under ``spark.checkpoint.dir`` and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor never forces the steps before to run again.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sortable_token() -> str:
     """A version label that sorts after every label made before it."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riffle.functions.ordinal import with_ordinal
+from riffle.functions import ordinal
+from riffle.functions.ordinal import with_group_ordinal, with_ordinal
 from riffle.operators import catalog as cat
 from riffle.operators import links, metrics, profiles
 
@@ -110,7 +112,28 @@ def test_ignored_and_exhausted(spark):
 def test_ordinal_matches_a_single_window(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 1000)
     got = with_ordinal(df, [F.col("k").desc(), F.col("id")], "pos", partitions=7)
-    from pyspark.sql import Window
-
     want = df.withColumn("pos", F.row_number().over(Window.orderBy(F.col("k").desc(), F.col("id"))))
     assert sorted(map(tuple, got.select("id", "pos").collect())) == sorted(map(tuple, want.select("id", "pos").collect()))
+
+
+def test_a_user_with_very_many_likes_is_spread_over_blocks(spark, monkeypatch):
+    # One user holds a third of all likes, many of them from one moment; some rows have no user.
+    rows = spark.range(0, 900).selectExpr(
+        "case when id % 3 = 0 then 7 when id % 100 = 1 then null else id % 40 end as user_id",
+        "concat('t', lpad(id, 4, '0')) as track_id",
+        "cast('2024-01-01' as timestamp_ntz) + make_dt_interval(if(id % 2 = 0, 5, id % 60)) as update_timestamp",
+        "cast(id % 11 as double) / 10 as energy",
+    )
+    results = lambda: [
+        sorted(map(str, df.collect()))
+        for df in (
+            with_group_ordinal(rows, "user_id", ["update_timestamp", "track_id"]),
+            profiles.like_time_quartiles(rows),
+            profiles.weighted_features(rows, ["energy"]).selectExpr("user_id", "num_tracks", "round(energy, 9) as energy"),
+        )
+    ]
+    whole = results()
+    order = Window.partitionBy("user_id").orderBy("update_timestamp", "track_id")
+    assert whole[0] == sorted(map(str, rows.withColumn("position", F.row_number().over(order)).collect()))
+    monkeypatch.setattr(ordinal, "GROUP_BLOCK", 20)
+    assert results() == whole

@@ -55,7 +55,7 @@ def test_recommend_laws(spark):
     folder = os.path.join(data_dir(), "sf0.01")
     r = recommend.Recommender(spark, folder)
     out = r.recommend().cache()
-    merged = r.merged
+    merged = r.merge_candidates()
     c = r.content.groupBy("user_id").count().withColumnRenamed("count", "c")
     s = r.collaborative.groupBy("user_id").count().withColumnRenamed("count", "s")
     both = c.join(s, "user_id").select("user_id", F.least("c", "s").alias("want"))
