@@ -2,10 +2,11 @@
 
 Only lines with a word count. Every two neighbouring lines form a pair with a
 hash. In each window of ``window`` neighbouring pairs the smallest hash is the
-fingerprint, so equal runs of ``window + 1`` lines or more always share one.
-Each fingerprint is joined to its first occurrence and the match extended both
-ways while the lines agree. A shared run has its next fingerprint at most
-``window`` lines on, so a fingerprint carries that many neighbours with it.
+fingerprint, so equal runs of ``window + 1`` lines or more always share one, at
+most ``window`` lines from the next. A fingerprint stands for its two lines and,
+to extend a match both ways, for the up to ``window - 1`` lines before or after
+them. Each such stretch is joined to its own first occurrence, so a run is found
+from end to end whatever surrounds its earlier copies.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from riffle.llm.tables import keyed_texts, stored
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 2, others: bool = False) -> DataFrame:
-    """Delete later copies of repeated runs of two lines or more.
+    """Delete later copies of repeated runs of lines.
 
+    All lines of a run of ``window + 1`` lines or more that also starts earlier go;
+    of shorter ones only runs of two lines or more may go.
     Returns one row per input row: ``doc_id``, ``text`` (what is left),
     ``n_lines`` and ``n_removed`` (both count lines with a word).
 
@@ -28,16 +31,14 @@ def drop_repeated_lines(docs: DataFrame, window: int = 2, others: bool = False)
     columns are ignored, or returned in the struct ``others`` when asked for.
     """
     keyed = keyed_texts(docs, others)
-    prints = stored(_fingerprints(keyed, window), "line-fingerprints")
-    spot = F.struct("doc", "place", "before", "after")
-    first = prints.groupBy("pair").agg(F.min(spot).alias("first"), F.max(F.struct("doc", "place")).alias("last"))
-    first = first.where(F.struct("first.doc", "first.place") < F.col("last")).drop("last")
-    later = prints.join(stored(first, "first-lines"), "pair").where(
-        F.struct("doc", "place") > F.struct("first.doc", "first.place")
+    runs = stored(_fingerprints(keyed, window), "line-fingerprints")
+    at = F.struct("doc", "place")
+    first = runs.groupBy("run").agg(F.min(at).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = runs.join(stored(first.drop("copies"), "first-lines"), "run").where(at > F.col("first"))
+    line = F.col("place").bitwiseAND(F.lit(2**32 - 1)).cast("int")
+    runs = later.select(
+        "doc", F.shiftright("place", 32).alias("checksum"), F.explode(F.sequence(line, line + F.col("n") - 1)).alias("line")
     )
-    start = F.col("place.line") - _agreeing(F.col("before"), F.col("first.before"), window)
-    end = F.col("place.line") + 1 + _agreeing(F.col("after"), F.col("first.after"), window)
-    runs = later.select("doc", F.col("place.checksum").alias("checksum"), F.explode(F.sequence(start, end)).alias("line"))
     runs = runs.groupBy("doc", "checksum").agg(F.sort_array(F.collect_set("line")).alias("repeated"))
 
     marked = keyed.join(runs, ["doc", "checksum"], "left").withColumn("lines", F.split("text", "\n"))
@@ -60,7 +61,10 @@ def _worded_lines(lines: Column) -> Column:
 
 
 def _fingerprints(keyed: DataFrame, window: int) -> DataFrame:
-    """Smallest line pair of each window: ``pair``, ``doc``, ``place`` and the hashes of neighbouring lines."""
+    """Stretches of lines around the smallest line pair of each window: hash ``run``, ``doc``, ``place`` and length ``n``.
+
+    A place holds the text's checksum in its upper half and the first line's number in the lower one.
+    """
     hashes = F.transform(_worded_lines(F.split("text", "\n")), lambda line: line["hash"])
     lines = keyed.select("doc", "checksum", hashes.alias("h")).where(F.size("h") > 1)
     pairs = F.transform(
@@ -69,20 +73,20 @@ def _fingerprints(keyed: DataFrame, window: int) -> DataFrame:
     lines = lines.withColumn("pairs", pairs)
     starts = F.sequence(F.lit(1), F.greatest(F.size("pairs") - window + 1, F.lit(1)))
     least = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("pairs", i, window))))
-    near = F.sequence(F.lit(1), F.lit(window))
+    wider = range(1, window)
+    stretches = [(0, 2), *[(k, 2 + k) for k in wider], *[(0, 2 + k) for k in wider]]
+    runs = F.flatten(F.transform(least, lambda pair: F.array(*[_run(pair["line"] - back, n) for back, n in stretches])))
     return (
-        lines.select("doc", "checksum", "h", F.inline(least))
-        .withColumn("before", F.transform(near, lambda k: F.when(F.col("line") >= k, F.get("h", F.col("line") - k))))
-        .withColumn("after", F.transform(near, lambda k: F.get("h", F.col("line") + 1 + k)))
-        .select("pair", "doc", F.struct("checksum", "line").alias("place"), "before", "after")
+        lines.select("doc", "checksum", F.inline(runs))
+        .where("run is not null")
+        .select("run", "doc", (F.shiftleft("checksum", 32) + F.col("line")).alias("place"), "n")
     )
 
 
-def _agreeing(a: Column, b: Column, window: int) -> Column:
-    """How many leading entries of two arrays of ``window`` entries agree; null agrees with nothing."""
-    unlike = F.transform(a, lambda x, i: F.coalesce(x != F.get(b, i), F.lit(True)))
-    at = F.array_position(unlike, True).cast("int")
-    return F.when(at == 0, window).otherwise(at - 1)
+def _run(line: Column, n: int) -> Column:
+    """Hash of ``n`` lines of ``h`` from ``line`` on; null where the text has no such lines."""
+    inside = (line >= 0) & (line + n <= F.size("h"))
+    return F.struct(F.when(inside, F.xxhash64(F.slice("h", line + 1, n))).alias("run"), line.alias("line"), F.lit(n).alias("n"))
 
 
 def _without(lines: str, dropped: str) -> Column:

@@ -234,6 +234,25 @@ def test_line_dedup_by_hand(spark):
     )
 
 
+def test_runs_are_found_from_end_to_end(spark):
+    """Whatever surrounds the earlier copies: texts of one-word lines from a small alphabet repeat in many ways."""
+    random = np.random.RandomState(7)
+    rows = [(i, "\n".join(random.choice(list("abcdefgh"), random.randint(1, 14)))) for i in range(120)]
+    sure, possible = (repeated_words(rows, n) for n in (3, 2))
+    left = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+    def within(few, many):
+        rest = iter(many)
+        return all(line in rest for line in few)
+
+    for (doc, _), (lines, gone), (_, may_go) in zip(rows, sure, possible):
+        kept = words(left[doc]["text"])
+        assert len(kept) == len(lines) - left[doc]["n_removed"]
+        assert within(kept, [line for line, g in zip(lines, gone) if not g])
+        assert within([line for line, g in zip(lines, may_go) if not g], kept)
+    assert sum(r["n_removed"] for r in left.values()) > 100
+
+
 def test_common_line_alone_is_no_run(spark):
     rows = [(i, f"own {i}\ncommon\nend {i}") for i in range(6)] + [(9, "own 3\ncommon\nend 3\nnew")]
     result = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
