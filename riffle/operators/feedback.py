@@ -194,6 +194,12 @@ def seen_tracks(likes: DataFrame, dislikes: DataFrame) -> DataFrame:
     return likes.select(*PAIR).unionByName(dislikes.select(*PAIR)).distinct()
 
 
+def later_likes(likes: DataFrame, dislikes: DataFrame, catalog_ids: DataFrame, requests: DataFrame) -> DataFrame:
+    """Distinct pairs that ``requests`` add to the likes and that neither snapshot holds yet."""
+    added = evaluate_requests(likes, dislikes, catalog_ids, requests).where("status = 'added'").select(*PAIR).distinct()
+    return added.join(likes.select(*PAIR).unionByName(dislikes.select(*PAIR)), PAIR, "left_anti")
+
+
 def feedback_events(evaluated: DataFrame, with_source: bool = False) -> DataFrame:
     """Event rows a request batch logs: code 3 or 4 per added like, code 5 per dislike request.
 

@@ -34,6 +34,7 @@ RECOMMENDATION_COLUMNS = [
     "relevance_percentage",
     "recommendation_type",
 ]
+SOURCES = ["user_history", "similar_users"]
 COLD_START_SIZE = 50
 DEFAULT_SEED = 42
 
@@ -277,6 +278,36 @@ def recommend(
     return rows.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+def offered_and_liked(offered: DataFrame, later: DataFrame) -> DataFrame:
+    """How well each source foresaw the tracks that users liked later.
+
+    ``offered`` has candidates with their ``recommendation_type`` (a track offered
+    more than once counts once), ``later`` the distinct pairs liked afterwards. One
+    row per user with a later like and source, also where nothing was offered.
+    """
+    liked = later.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked_later"))
+    by_source = liked.withColumn("recommendation_type", F.explode(F.array(*map(F.lit, SOURCES))))
+    judged = offered.select(*PAIR, "recommendation_type").join(liked.select("user_id"), "user_id", "left_semi").distinct()
+    counts = (
+        judged.join(later.select(*PAIR, F.lit(1).alias("hit")), PAIR, "left")
+        .groupBy("user_id", "recommendation_type")
+        .agg(F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits"))
+    )
+    rows = by_source.join(counts, ["user_id", "recommendation_type"], "left").fillna(0, ["recommended", "hits"])
+    return _with_rates(rows.select("user_id", "recommendation_type", "recommended", "liked_later", "hits"))
+
+
+def source_totals(per_user: DataFrame) -> DataFrame:
+    """Totals of ``offered_and_liked`` per source."""
+    sums = [F.sum(c).alias(c) for c in ("recommended", "liked_later", "hits")]
+    return _with_rates(per_user.groupBy("recommendation_type").agg(*sums))
+
+
+def _with_rates(counts: DataFrame) -> DataFrame:
+    rate = lambda total: F.try_divide(F.col("hits").cast("double"), F.col(total).cast("double"))
+    return counts.withColumns({"precision": rate("recommended"), "recall": rate("liked_later")})
+
+
 def export_recommendations(merged: DataFrame) -> DataFrame:
     """Display rows: a listen link and the label of the list the row came from."""
     t = F.col("recommendation_type")

@@ -194,6 +194,25 @@ def recent_cold_start(spark: SparkSession, folder: str) -> DataFrame:
     return rec.recent_cold_start(r.cold_users, r.i.track_likes, r.clean)
 
 
+def evaluate_recommendations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per user and source, how many of the tracks liked after the snapshots had been offered.
+
+    The totals of each source are written as CSV under ``out_dir``.
+    """
+    out_dir = out_dir or storage.new_run_dir(spark, "evaluation")
+    r = Recommender(spark, folder)
+    pairs = ["user_id", "track_id", "recommendation_type"]
+    offered = r.recommend_content().select(*pairs).unionByName(r.recommend_collaborative().select(*pairs))
+    later = feedback.later_likes(r.i.track_likes, r.i.track_dislikes, r.clean.select("track_id"), r.i.feedback_requests)
+    table = posixpath.join(out_dir, "by_user")
+    version = storage.sortable_token()
+    storage.write_version(rec.offered_and_liked(offered, storage.stored(later, "later-likes")), table, version)
+    per_user = storage.read_latest(spark, table)
+    totals = posixpath.join(out_dir, "totals", f"{storage.VERSION_PREFIX}{version}")
+    rec.source_totals(per_user).write.option("header", True).csv(totals)
+    return per_user
+
+
 def fetch_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Stored taste vectors of the users who request recommendations."""
     i = _inputs(spark, folder)
@@ -267,13 +286,19 @@ WITH clean AS ({{clean}})
 SELECT c.track_id, [{_FEATURE_LIST}]::DOUBLE[] AS vector FROM clean c
 """
 
+
+def _scorable(vector: str) -> str:
+    """Condition for a vector without null components that isn't all zero."""
+    return f"list_count({vector}) = {len(FEATURES)} AND (list_max({vector}) > 0 OR list_min({vector}) < 0)"
+
+
 NEAREST_TRACKS_SQL = f"""
 WITH p AS ({USER_PROFILES_SQL}),
 t AS ({TRACK_VECTORS_SQL}),
 s AS (SELECT p.user_id, t.track_id, list_cosine_similarity(p.vector, t.vector) AS score,
              greatest(50, 2 * p.num_tracks) AS k
       FROM p, t
-      WHERE list_dot_product(p.vector, p.vector) > 0 AND list_dot_product(t.vector, t.vector) > 0),
+      WHERE {_scorable('p.vector')} AND {_scorable('t.vector')}),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, track_id) AS rank FROM s)
 SELECT user_id, track_id, score, CAST(rank AS INT) AS rank FROM r WHERE rank <= k
 """
@@ -282,7 +307,7 @@ NEAREST_USERS_SQL = f"""
 WITH p AS ({USER_PROFILES_SQL}),
 s AS (SELECT a.user_id, b.user_id AS neighbour_id, list_cosine_similarity(a.vector, b.vector) AS score
       FROM p a, p b
-      WHERE list_dot_product(a.vector, a.vector) > 0 AND list_dot_product(b.vector, b.vector) > 0),
+      WHERE {_scorable('a.vector')} AND {_scorable('b.vector')}),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, neighbour_id) AS rank FROM s)
 SELECT user_id, neighbour_id, score, CAST(rank AS INT) AS rank FROM r WHERE rank <= 20
 """
@@ -359,3 +384,22 @@ WHERE l.user_id IN (SELECT id FROM app_users)
 """
 
 DISLIKES_LISTING_SQL = LIKES_LISTING_SQL.replace("track_likes", "track_dislikes")
+
+# ``{status}`` is the outcome of every like request among all requests in order.
+EVALUATED_RECOMMENDATIONS_SQL = f"""
+WITH later AS (
+  SELECT DISTINCT user_id, track_id FROM ({{status}}) WHERE status = 'added'
+  EXCEPT ({SEEN_PAIRS_SQL})),
+offered AS (
+  SELECT user_id, track_id, recommendation_type FROM ({CONTENT_CANDIDATES_SQL})
+  UNION SELECT user_id, track_id, recommendation_type FROM ({COLLABORATIVE_CANDIDATES_SQL})),
+counts AS (
+  SELECT o.user_id, o.recommendation_type, count(*) AS recommended, count(l.track_id) AS hits
+  FROM offered o LEFT JOIN later l ON l.user_id = o.user_id AND l.track_id = o.track_id GROUP BY ALL),
+liked AS (
+  SELECT user_id, t.recommendation_type, count(*) AS liked_later
+  FROM later, (VALUES ('user_history'), ('similar_users')) t(recommendation_type) GROUP BY ALL)
+SELECT user_id, recommendation_type, coalesce(recommended, 0) AS recommended, liked_later, coalesce(hits, 0) AS hits,
+       hits / recommended AS precision, coalesce(hits, 0) / liked_later AS recall
+FROM liked LEFT JOIN counts USING (user_id, recommendation_type)
+"""

@@ -45,6 +45,23 @@ def test_merge_keeps_a_track_once_for_each_source(spark, tables):
     assert lists(rec.merge_candidates(a.union(a), b)) == sorted(lists(a) + lists(b))
 
 
+def test_backtest_counts_each_offered_track_once(spark):
+    offered = [(1, "a", "user_history"), (1, "b", "user_history"), (1, "a", "similar_users"), (1, "a", "similar_users"), (3, "a", "user_history")]
+    later = [(1, "a"), (1, "c"), (2, "a")]
+    result = rec.offered_and_liked(
+        spark.createDataFrame(offered, "user_id long, track_id string, recommendation_type string"),
+        spark.createDataFrame(later, "user_id long, track_id string"),
+    )
+    assert sorted(map(tuple, result.collect()), key=lambda r: r[:2]) == [
+        (1, "similar_users", 1, 2, 1, 1.0, 0.5),
+        (1, "user_history", 2, 2, 1, 0.5, 0.5),
+        (2, "similar_users", 0, 1, 0, None, 0.0),
+        (2, "user_history", 0, 1, 0, None, 0.0),
+    ]
+    totals = {r["recommendation_type"]: tuple(r)[1:] for r in rec.source_totals(result).collect()}
+    assert totals == {"similar_users": (1, 3, 1, 1.0, 1 / 3), "user_history": (2, 3, 1, 0.5, 1 / 3)}
+
+
 def test_cold_start_users_have_no_candidates(spark, tables):
     users = spark.createDataFrame([(1,), (2,), (3,), (4,)], "id long")
     cold = rec.cold_start_users(users, content(spark, tables), collaborative(spark, tables))
