@@ -259,6 +259,21 @@ def test_common_line_alone_is_no_run(spark):
     assert result == {**{i: t for i, t in rows[:6]}, 9: "new"}
 
 
+def test_long_lines_and_line_pairs_are_found_alone(spark):
+    """Made-up texts: repeats of one or two long lines, each between other neighbours or without any."""
+    single, halves, spaceless = numbered(20), f"{numbered(9, 100)}\n{numbered(11, 200)}", "長い文" * 40
+    repeats = [single, spaceless, *[halves.replace("w", f"{c}") for c in "abcdefghijklmnop"]]
+    rows = [(i, text) for i, text in enumerate(repeats)]
+    rows += [(100 + i, f"before {i}\nnext {i}\n{text}\nbehind {i}\nlast {i}") for i, text in enumerate(repeats)]
+    rows += [(200, single), (201, numbered(19)), (202, numbered(19))]
+    result = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert result == {
+        **dict(rows),
+        **{100 + i: f"before {i}\nnext {i}\nbehind {i}\nlast {i}" for i in range(len(repeats))},
+        200: "",
+    }
+
+
 def plain_measures(text):
     w = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
