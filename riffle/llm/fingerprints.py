@@ -4,8 +4,9 @@ Every paragraph gives a wide vector, and a text's fingerprint is their sum, each
 entry modulo a power of two. The order of paragraphs plays no part, and a
 paragraph is inserted or deleted by adding or subtracting its vector. The vector
 has two parts: four 64-bit entries from a cryptographic hash of the paragraph,
-which decide equality, and 128 entries of 16 bits in which each pair of
-neighbouring words adds or subtracts 1, which tell how alike two texts are.
+which decide equality, and 128 entries of 32 bits in which each pair of
+neighbouring words adds or subtracts 1, which tell how alike two texts are. No
+text that fits in a row (2 GiB) has enough words to overflow these.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ Vectors = tuple[np.ndarray, np.ndarray]
 
 
 def text_vectors(texts: list[str]) -> Vectors:
-    """One row for each text: the exact part (unsigned 64 bits) and the likeness part (signed 16 bits)."""
+    """One row for each text: the exact part (unsigned 64 bits) and the likeness part (signed 32 bits)."""
     exact = np.zeros((len(texts), EXACT), np.uint64)
     paragraphs, owner = [], []
     for i, text in enumerate(texts):
@@ -50,7 +51,7 @@ def text_vectors(texts: list[str]) -> Vectors:
         cell = np.array(owner[start : start + 20_000])[paragraph] * ALIKE + (pair >> np.uint64(57)).astype(np.int64)
         sign = (pair & np.uint64(1)).astype(bool)
         alike += np.bincount(cell[sign], minlength=len(alike)) - np.bincount(cell[~sign], minlength=len(alike))
-    return exact, alike.reshape(-1, ALIKE).astype(np.int16)
+    return exact, alike.reshape(-1, ALIKE).astype(np.int32)
 
 
 def combined(a: Vectors, b: Vectors, remove: bool = False) -> Vectors:
@@ -59,8 +60,8 @@ def combined(a: Vectors, b: Vectors, remove: bool = False) -> Vectors:
 
 
 def as_text(vectors: Vectors) -> list[str]:
-    """Hexadecimal digits, little-endian: 64 for the exact part and 512 for the other."""
-    return [a.astype("<u8").tobytes().hex() + b.astype("<i2").tobytes().hex() for a, b in zip(*vectors)]
+    """Hexadecimal digits, little-endian: 64 for the exact part and 1024 for the other."""
+    return [a.astype("<u8").tobytes().hex() + b.astype("<i4").tobytes().hex() for a, b in zip(*vectors)]
 
 
 def likeness(a: Vectors, b: Vectors) -> np.ndarray:

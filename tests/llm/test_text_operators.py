@@ -372,6 +372,12 @@ def test_fingerprints_add_up():
     assert same(fingerprints.combined(vectors(a, b, c), vectors(b), remove=True), vectors(a, c))
 
 
+def test_long_repetitive_texts_stay_alike():
+    text = "a " * 40_000
+    edited = text[: 2 * len(text) // 3] + numbered(10)
+    assert fingerprints.likeness(fingerprints.text_vectors([text]), fingerprints.text_vectors([edited]))[0] > 0.99
+
+
 def test_grades_on_documents_held_out(spark, data_dir):
     read = lambda name: spark.read.parquet(posixpath.join(data_dir, "sf0.01", f"{name}.parquet"))
     documents, labels = read("documents"), read("labels")
