@@ -1,9 +1,12 @@
-"""Exact token counts of texts and of all their prefixes.
+"""Exact token counts of texts and of their prefixes that end at a word end.
 
 The count of a prefix that ends at a word end is the count of the prefix one
 word shorter plus that word's tokens, so one pass over a text fills the counts
-of all its prefixes. Questions about truncation and budgets are then look-ups:
+of all these prefixes. Questions about truncation and budgets are then look-ups:
 ``words_within`` and ``tokens_between`` never encode anything again.
+
+Words stand between ASCII white space, and no counts are kept inside them. A text
+without spaces is one word, so none of it counts as within a smaller budget.
 """
 
 from __future__ import annotations
