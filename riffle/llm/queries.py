@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 
 from riffle.llm.fingerprints import edited_fingerprints
 from riffle.llm.line_dedup import drop_repeated_lines
+from riffle.llm.merkle import folded, manifest, proof_digest, row_digest, with_proofs
 from riffle.llm.packing import pack, token_pieces
 from riffle.llm.quality_classifier import graded
 from riffle.llm.quality_rules import quality_by_rules
 from riffle.llm.sentence_pieces import piece_round_trip
 from riffle.llm.sharding import balanced_shards
 from riffle.llm.simhash import near_duplicates
+from riffle.llm.spelling_variants import spelling_variants, word_counts
 from riffle.llm.substring_dedup import drop_repeated_passages
 from riffle.llm.tables import read_table
 from riffle.llm.token_counts import token_counts
+from riffle.llm.vector_search import build_index, nearest_vectors, usable_vectors
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
+WORD_OCCURRENCES = 5
+NEIGHBOURS = 20
+ASKING = 20  # every vector whose id is divisible by this is a query
+ALTERED = 3  # so is the checksum of the ids of documents that are checked in an altered form
 
 
 def tokenizer_file(name: str) -> str:
@@ -89,3 +96,33 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier."""
     return drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word in the documents, some of which are misspelt on purpose."""
+    counts = word_counts(read_table(spark, folder, "documents"), with_slips=True)
+    return spelling_variants(counts.where(F.col("n") >= WORD_OCCURRENCES))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings with the largest inner product for every 20th one."""
+    vectors = usable_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return nearest_vectors(build_index(vectors), vectors.where(F.col("vec_id") % ASKING == 0), NEIGHBOURS)
+
+
+def verified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof against the root of the manifest, and whether it holds.
+
+    About a third of the documents are checked with their text in lower case,
+    which the proof has to notice wherever that changes the text.
+    """
+    docs = read_table(spark, folder, "documents")
+    columns = ("doc_id", "source", "lang", "n_chars")
+    digest = lambda text: row_digest(*[F.col(c) for c in columns], text)
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % ALTERED == 0
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("digest"), F.when(altered, digest(lower)).alias("claim"))
+    rows = with_proofs(manifest(leaves, "lang", ["doc_id", "digest", "claim"]))
+    found = folded(F.coalesce("claim", "digest"), F.col("path"))
+    rows = rows.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), found.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
