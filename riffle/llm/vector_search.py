@@ -36,7 +36,7 @@ GROUP = 20_000  # vectors that one task scans
 QUERIES = 20_000  # queries that meet them there
 COLUMNS = 16  # columns of a block
 DOUBT = 2.1  # larger: fewer vectors are abandoned by mistake, more are compared in full
-PAIRS = 500_000  # pairs compared at once
+VALUES = 4_000_000  # numbers held at once for the pairs that are compared
 SEED = 11
 
 FOUND = "query_id long, vec_id long, score double"
@@ -200,22 +200,32 @@ def _scan(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         bounds = np.searchsorted(vectors.column("list").to_numpy(), np.arange(vectors.column("list")[-1].as_py() + 2))
         wanted = queries.column("lists").chunk(0)
         who, which = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy()), wanted.flatten().to_numpy()
+        floor = np.full(len(own), -np.inf)  # every query has k vectors that are at least so good
         for one in np.unique(which[which < len(bounds) - 1]):
             start, end = bounds[one], bounds[one + 1]
             askers = who[which == one]
-            step = max(1, PAIRS // max(1, end - start))
+            step = max(1, VALUES // (max(1, end - start) * given.shape[1]))
             for i in range(0, len(askers) if end > start else 0, step):
                 q = askers[i : i + step]
-                row, place = _survivors(asked_turned[q], turned[start:end], own[q][:, None] == ids[start:end], k)
+                row, place = _survivors(asked_turned[q], turned[start:end], own[q][:, None] == ids[start:end], floor[q], k)
                 row, place = q[row], start + place
-                found.append((row, place, np.einsum("ij,ij->i", asked[row], given[place])))
+                score = np.einsum("ij,ij->i", asked[row], given[place])
+                row, place, score = _best(row, place, score, ids, k)
+                full = np.flatnonzero(row[k - 1 :] == row[: len(row) - k + 1]) + k - 1 if len(row) >= k else []
+                floor[row[full]] = np.maximum(floor[row[full]], score[full])
+                found.append((row, place, score))
     if not found:
         return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-    row, place, score = map(np.concatenate, zip(*found))
+    row, place, score = _best(*map(np.concatenate, zip(*found)), ids, k)
+    return pa.table({"query_id": own[row], "vec_id": ids[place], "score": score})
+
+
+def _best(row: np.ndarray, place: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best pairs of every row, in order."""
     order = np.lexsort((ids[place], -score, row))
-    row, place, score = row[order], place[order], score[order]
+    row = row[order]
     best = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return pa.table({"query_id": own[row[best]], "vec_id": ids[place[best]], "score": score[best]})
+    return row[best], place[order][best], score[order][best]
 
 
 @lru_cache(2)
@@ -224,20 +234,22 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.RandomState(SEED).standard_normal((size, size)))[0]
 
 
-def _survivors(queries: np.ndarray, vectors: np.ndarray, same: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that the tests on ever more columns don't abandon."""
+def _survivors(
+    queries: np.ndarray, vectors: np.ndarray, same: np.ndarray, floor: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) that the tests on ever more columns don't abandon; products below ``floor`` are of no use."""
     size, seen = vectors.shape[1], min(COLUMNS, vectors.shape[1])
     lengths = (queries**2).sum(1)[:, None] + (vectors**2).sum(1)
     so_far = (queries[:, :seen] ** 2).sum(1)[:, None] + (vectors[:, :seen] ** 2).sum(1) - 2 * queries[:, :seen] @ vectors[:, :seen].T
     so_far[same] = np.inf
-    if len(vectors) <= k:
-        return np.nonzero(~same)
-    # The exact products of the k that look nearest so far bound the k-th best from below.
-    first = np.argpartition(so_far - lengths * seen / size, k - 1, axis=1)[:, :k]
-    products = np.einsum("ij,ikj->ik", queries, vectors[first])
-    products[np.take_along_axis(same, first, 1)] = -np.inf
-    farthest = lengths - 2 * products.min(1)[:, None]  # squared distance at which a vector would equal the k-th best
-    row, place = np.nonzero(so_far * size / seen <= farthest * (1 + DOUBT / seen**0.5) ** 2 + 1e-9)
+    if len(vectors) > k and np.isinf(floor).any():
+        # The exact products of the k that look nearest so far bound the k-th best from below.
+        first = np.argpartition(so_far - lengths * seen / size, k - 1, axis=1)[:, :k]
+        products = np.einsum("ij,ikj->ik", queries, vectors[first])
+        products[np.take_along_axis(same, first, 1)] = -np.inf
+        floor = np.maximum(floor, products.min(1))
+    farthest = lengths - 2 * floor[:, None]  # squared distance at which a vector would equal the k-th best
+    row, place = np.nonzero((so_far * size / seen <= farthest * (1 + DOUBT / seen**0.5) ** 2 + 1e-9) & ~same)
     so_far, farthest = so_far[row, place], farthest[row, place]
     while seen < size:
         columns = slice(seen, seen + COLUMNS)
