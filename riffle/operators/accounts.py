@@ -44,17 +44,11 @@ def register_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
         (F.col("_max") + F.col("_n")).cast("bigint").alias("id"),
         "username",
         F.lit(False).alias("is_admin"),
+        "request_id",
         "ts",
     )
-    new_users = users.select("id", "username", "is_admin").unionByName(created.drop("ts"))
-    events = created.select(
-        F.col("id").alias("user_id"),
-        F.lit(SIGNED_UP).alias("event_id"),
-        F.lit(None).cast("string").alias("track_id"),
-        F.lit(None).cast("string").alias("recommendation_type"),
-        F.col("ts").alias("event_timestamp"),
-    )
-    return new_users, events
+    new_users = users.select("id", "username", "is_admin").unionByName(created.drop("request_id", "ts"))
+    return new_users, _events(created.withColumnRenamed("id", "user_id"), SIGNED_UP, "sign_up")
 
 
 def record_logins(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,14 +61,16 @@ def record_logins(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
         F.col("user_id").isNotNull().alias("ok"),
         "ts",
     )
-    events = resolved.where("ok").select(
-        "user_id",
-        F.lit(LOGGED_IN).alias("event_id"),
-        F.lit(None).cast("string").alias("track_id"),
-        F.lit(None).cast("string").alias("recommendation_type"),
-        F.col("ts").alias("event_timestamp"),
+    return resolved.drop("ts"), _events(resolved.where("ok"), LOGGED_IN, "login")
+
+
+def _events(accounts: DataFrame, code: int, source: str) -> DataFrame:
+    """One event per row, naming the request that caused it."""
+    none = F.lit(None).cast("string")
+    return accounts.select(
+        "user_id", F.lit(code).alias("event_id"), none.alias("track_id"), none.alias("recommendation_type"),
+        F.col("ts").alias("event_timestamp"), F.lit(source).alias("source"), F.col("request_id").alias("source_seq"),
     )
-    return resolved.drop("ts"), events
 
 
 def lookup_users(users: DataFrame, requests: DataFrame) -> DataFrame:

@@ -176,6 +176,11 @@ def clean_catalog(
     return to_clean_layout(apply_scaling(kept, bounds))
 
 
+def clean_ids(raw: DataFrame) -> DataFrame:
+    """``track_id`` of the clean catalog, without working out the features."""
+    return drop_boundary_tracks(drop_incomplete_tracks(drop_duplicate_ids(raw))).select("track_id")
+
+
 def catalog_fit(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeated-id report and scaling bounds of a whole raw dump."""
     duplicates = duplicate_ids(raw)

@@ -200,11 +200,10 @@ def later_likes(likes: DataFrame, dislikes: DataFrame, catalog_ids: DataFrame, r
     return added.join(likes.select(*PAIR).unionByName(dislikes.select(*PAIR)), PAIR, "left_anti")
 
 
-def feedback_events(evaluated: DataFrame, with_source: bool = False) -> DataFrame:
+def feedback_events(evaluated: DataFrame) -> DataFrame:
     """Event rows a request batch logs: code 3 or 4 per added like, code 5 per dislike request.
 
-    With ``with_source`` the rows also carry ``source = 'feedback'`` and the
-    request's ``seq`` as ``source_seq``.
+    The rows carry ``source = 'feedback'`` and the request's ``seq`` as ``source_seq``.
     """
     added = F.col("status") == "added"
     by_user = F.coalesce(F.col("is_add_by_user"), F.lit(False))
@@ -224,10 +223,7 @@ def feedback_events(evaluated: DataFrame, with_source: bool = False) -> DataFram
             .otherwise(F.col("recommendation_type"))
             .alias("recommendation_type"),
             F.col("ts").alias("event_timestamp"),
-            *(
-                [F.lit("feedback").alias("source"), F.col("seq").alias("source_seq")]
-                if with_source
-                else []
-            ),
+            F.lit("feedback").alias("source"),
+            F.col("seq").alias("source_seq"),
         )
     )

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffle.functions.columns import extract_track_id
-from riffle.operators.feedback import apply_requests
+from riffle.operators.feedback import evaluate_requests, snapshots_after
+from riffle.sources.storage import ensure_checkpoint_dir
 
 LINE_BREAK = r"\r?\n"
 BLANK_LINE = r"^\s*$"
@@ -79,9 +80,8 @@ def parse_link_files(uploads: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def import_requests(uploads: DataFrame) -> DataFrame:
-    """Like requests of accepted files: one per line with a track id, timed at the upload."""
-    parsed = parse_link_files(uploads, keep=("uploaded_at",))
+def import_requests(parsed: DataFrame) -> DataFrame:
+    """Like requests of parsed files: one per line with a track id, timed at the upload."""
     return parsed.where(F.col("file_ok") & F.col("track_id").isNotNull()).select(
         "upload_id",
         "user_id",
@@ -90,31 +90,32 @@ def import_requests(uploads: DataFrame) -> DataFrame:
         "uploaded_at",
         F.lit("like").alias("op"),
         F.col("uploaded_at").alias("ts"),
-        F.lit(None).cast("boolean").alias("is_add_by_user"),
-        F.lit(None).cast("string").alias("recommendation_type"),
     )
 
 
 def import_likes(
-    uploads: DataFrame, likes: DataFrame, dislikes: DataFrame, catalog_ids: DataFrame
+    parsed: DataFrame, likes: DataFrame, dislikes: DataFrame, catalog_ids: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply all accepted files as like requests in (uploaded_at, upload_id, line_no) order.
 
-    Returns (per-file counts of added likes, new like snapshot, code-4 events).
+    ``parsed`` is what ``parse_link_files`` gives, with ``uploaded_at``. The requests are
+    evaluated once, into a checkpoint. Returns (per-file counts of added likes, new like snapshot,
+    code-4 events).
     """
-    requests = import_requests(uploads)
-    evaluated, new_likes, _ = apply_requests(likes, dislikes, catalog_ids, requests, IMPORT_ORDER)
+    ensure_checkpoint_dir(parsed.sparkSession)
+    evaluated = evaluate_requests(likes, dislikes, catalog_ids, import_requests(parsed), IMPORT_ORDER).checkpoint()
+    new_likes, _ = snapshots_after(likes, dislikes, evaluated)
     added = evaluated.where(F.col("status") == "added")
-    per_file = added.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_added"))
-    accepted_files = _checked(uploads).where(F.col("file_ok")).select("upload_id", "user_id")
-    counts = accepted_files.join(per_file, "upload_id", "left").select(
-        "upload_id", "user_id", F.coalesce(F.col("_added"), F.lit(0)).cast("bigint").alias("accepted")
-    )
+    lines = parsed.where("file_ok").select("upload_id", "user_id", F.lit(0).alias("added"))
+    lines = lines.unionByName(added.select("upload_id", "user_id", F.lit(1).alias("added")))
+    counts = lines.groupBy("upload_id", "user_id").agg(F.sum("added").alias("accepted"))
     events = added.select(
         "user_id",
         F.lit(4).alias("event_id"),
         "track_id",
         F.lit(None).cast("string").alias("recommendation_type"),
         F.col("ts").alias("event_timestamp"),
+        F.lit("upload").alias("source"),
+        F.col("upload_id").alias("source_seq"),
     )
     return counts, new_likes, events

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffle.functions.columns import FEATURES, SHORT_HISTORY_SECONDS, seconds_between
-from riffle.functions.ordinal import group_ends, with_group_spans, with_ordinal
+from riffle.functions.ordinal import group_ends, with_ordinal
 
 QUARTILES = (0.25, 0.5, 0.75)
 PROFILE_DECIMALS = 3
@@ -66,7 +66,8 @@ def weighted_features(cl: DataFrame, features: list[str] = FEATURES) -> DataFram
 
     A period in which no liked track has a value of a feature doesn't count for it.
     """
-    x = with_group_spans(cl, "user_id", TIME_ORDER, _quartiles)
+    # Only times are numbered; features join again afterwards.
+    x = cl.join(like_time_quartiles(cl).drop("num_tracks"), "user_id")
     ts = F.col("update_timestamp")
     bucket = F.when(F.col("short_history"), F.lit(1)).otherwise(
         1

@@ -5,10 +5,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riffle.operators import accounts
-from riffle.plans.feedback import write_events
+from riffle.plans.feedback import sources
 from riffle.sources import storage
+from riffle.sources.events import EventLog
 from riffle.sources.tables import Tables
 
 
@@ -20,7 +22,8 @@ def register_users(spark: SparkSession, folder: str, out_dir: str | None = None)
     user_dir = posixpath.join(out_dir, "users")
     label = storage.batch_label(user_dir, t.app_users, t.auth_requests)
     path = storage.write_version(users, user_dir, label)
-    write_events(events, posixpath.join(out_dir, "sign_up_events"), label)
+    log = EventLog(spark, posixpath.join(out_dir, "sign_up_events"))
+    log.record(storage.stored(events, "sign-ups"), _requests(t, "register", "sign_up"))
     return spark.read.parquet(path)
 
 
@@ -29,11 +32,15 @@ def record_logins(spark: SparkSession, folder: str, out_dir: str | None = None)
     t = Tables(spark, folder)
     out_dir = out_dir or storage.new_run_dir(spark, "accounts")
     resolved, events = accounts.record_logins(t.app_users, t.auth_requests)
-    log_dir = posixpath.join(out_dir, "login_events")
-    write_events(events, log_dir, storage.batch_label(log_dir, t.app_users, t.auth_requests))
+    log = EventLog(spark, posixpath.join(out_dir, "login_events"))
+    log.record(storage.stored(events, "logins"), _requests(t, "login", "login"))
     return resolved
 
 
+def _requests(tables: Tables, kind: str, source: str) -> DataFrame:
+    return sources(tables.auth_requests.where(F.col("kind") == kind), source, "request_id")
+
+
 def lookup_users(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return accounts.lookup_users(t.app_users, t.auth_requests)

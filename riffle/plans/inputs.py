@@ -34,7 +34,7 @@ class Inputs:
 
     @cached_property
     def catalog_ids(self) -> DataFrame:
-        return self.clean.select("track_id")
+        return cat.clean_ids(self.tables.track_catalog)
 
     @cached_property
     def vectors(self) -> DataFrame:

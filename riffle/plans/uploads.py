@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from riffle.operators import feedback as fb
 from riffle.operators import links, profiles
-from riffle.plans.feedback import write_events
+from riffle.plans.feedback import sources
 from riffle.plans.inputs import Inputs
 from riffle.sources import storage
+from riffle.sources.events import EventLog
 
 
 def parse_link_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,38 +23,41 @@ def import_likes(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """Likes added per accepted file; writes the new like snapshot and the code-4 events."""
     i = Inputs(spark, folder)
     out_dir = out_dir or storage.new_run_dir(spark, "uploads")
-    counts, new_likes, events = links.import_likes(i.link_uploads, i.track_likes, i.track_dislikes, i.catalog_ids)
+    parsed = storage.stored(links.parse_link_files(i.link_uploads, keep=("uploaded_at",)), "parsed-links")
+    return _import(i, i.link_uploads, parsed, i.track_likes, out_dir)[0]
+
+
+def _import(inputs: Inputs, uploads: DataFrame, parsed: DataFrame, likes: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, str, str]:
+    """Import parsed files; write the new likes and the events.
+
+    Returns (counts per file, events, path of the new likes, label of the batch).
+    """
     like_dir = posixpath.join(out_dir, "likes")
-    label = storage.batch_label(like_dir, i.link_uploads, i.track_likes, i.track_dislikes)
-    storage.write_version(new_likes, like_dir, label)
-    write_events(events, posixpath.join(out_dir, "events"), label)
-    return counts
+    label = storage.batch_label(like_dir, uploads, likes, inputs.track_dislikes, inputs.track_catalog)
+    counts, new_likes, events = links.import_likes(parsed, likes, inputs.track_dislikes, inputs.catalog_ids)
+    like_path = storage.write_version(new_likes, like_dir, label)
+    log = EventLog(inputs.spark, posixpath.join(out_dir, "events"))
+    log.record(events, sources(uploads, "upload", "upload_id", "uploaded_at"))
+    return counts, events, like_path, label
 
 
 def run_upload_job(inputs: Inputs, uploads: DataFrame, likes: DataFrame, out_dir: str) -> str:
     """The whole upload job for one set of files; returns the path of the new like snapshot.
 
-    Writes (all under ``out_dir``, once for the same uploads and likes): the report of
-    rejected files and bad links, the code-4 events, the refreshed vectors of
-    users who gained likes, and the new like snapshot.
+    Files are parsed and their likes evaluated once. Writes (all under ``out_dir``, once for the same
+    tables): the report of rejected files and bad links, the code-4 events, the refreshed vectors
+    of users who gained likes, and the new like snapshot.
     """
     spark = inputs.spark
-    storage.ensure_checkpoint_dir(spark)
-    label = storage.batch_label(posixpath.join(out_dir, "likes"), uploads, likes, inputs.track_dislikes)
-    parsed = links.parse_link_files(uploads).checkpoint()
-    problems = parsed.where(~F.col("file_ok") | F.col("track_id").isNull()).withColumn(
+    parsed = storage.stored(links.parse_link_files(uploads, keep=("uploaded_at",)), "parsed-links")
+    counts, events, like_path, label = _import(inputs, uploads, parsed, likes, out_dir)
+    problems = parsed.drop("uploaded_at").where(~F.col("file_ok") | F.col("track_id").isNull()).withColumn(
         "problem", F.when(~F.col("file_ok"), F.lit("rejected_file")).otherwise(F.lit("bad_link"))
     )
     storage.write_version(problems, posixpath.join(out_dir, "problems"), label)
-    counts, new_likes, events = links.import_likes(uploads, likes, inputs.track_dislikes, inputs.catalog_ids)
-    like_path = storage.write_version(new_likes, posixpath.join(out_dir, "likes"), label)
-    written = spark.read.parquet(like_path)
-    write_events(events, posixpath.join(out_dir, "events"), label)
     storage.write_version(counts, posixpath.join(out_dir, "file_counts"), label)
-    gained = events.select("user_id").distinct()
-    refreshed = profiles.user_profiles(
-        profiles.catalog_likes(written.join(gained, "user_id", "left_semi"), inputs.clean)
-    )
+    gained = spark.read.parquet(like_path).join(events.select("user_id"), "user_id", "left_semi")
+    refreshed = profiles.user_profiles(profiles.catalog_likes(gained, inputs.clean))
     storage.write_version(refreshed, posixpath.join(out_dir, "user_vectors"), label)
     return like_path
 

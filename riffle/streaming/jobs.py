@@ -225,7 +225,7 @@ def stream_apply_feedback(
         new_likes, new_dislikes = fb.snapshots_after(*before, evaluated)
         state.write("likes", new_likes, label)
         state.write("dislikes", new_dislikes, label)
-        _write_events(fb.feedback_events(evaluated, with_source=True), posixpath.join(state_dir, "events"), label)
+        _write_events(fb.feedback_events(evaluated), posixpath.join(state_dir, "events"), label)
         if profile_dir is not None:
             liked = state.latest("likes")
             touched = requests.select("user_id").distinct()
@@ -261,11 +261,13 @@ def stream_import_link_files(
 ) -> DataFrame:
     """Import link files as they arrive; each batch writes a like snapshot and its code-4 events."""
     state = SnapshotState(spark, state_dir, likes, dislikes)
+    storage.ensure_checkpoint_dir(spark)
 
     def apply(batch: DataFrame, label: str) -> None:
         if storage.complete_version_path(spark, posixpath.join(state_dir, "events"), label):
             return
-        counts, new_likes, events = links.import_likes(batch, state.before("likes", label), dislikes, catalog_ids)
+        parsed = links.parse_link_files(batch, keep=("uploaded_at",)).checkpoint()
+        counts, new_likes, events = links.import_likes(parsed, state.before("likes", label), dislikes, catalog_ids)
         state.write("likes", new_likes, label)
         storage.write_version(counts, posixpath.join(state_dir, "file_counts"), label)
         _write_events(events, posixpath.join(state_dir, "events"), label)
