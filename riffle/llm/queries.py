@@ -47,7 +47,7 @@ def grades(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 20 words or more that occur earlier."""
     left = drop_repeated_passages(read_table(spark, folder, "documents"), window=20)
-    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 

@@ -18,8 +18,6 @@ SLICE_BYTES = 2 << 20  # text handled at once; NumPy needs about forty times as
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BYTE_CODE = np.random.RandomState(20240101).randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64)
-_BYTE_CODE_CASELESS = _BYTE_CODE.copy()
-_BYTE_CODE_CASELESS[ord("A") : ord("Z") + 1] = _BYTE_CODE[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C13  # odd, so it has an inverse modulo 2**64
 _powers: dict[int, np.ndarray] = {}
 
@@ -84,8 +82,14 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
 
-    def hashes(self, caseless: bool = False) -> np.ndarray:
-        return RunHash((_BYTE_CODE_CASELESS if caseless else _BYTE_CODE)[self.data])(self.starts, self.ends)
+    def hashes(self) -> np.ndarray:
+        """One hash per word: each byte is mixed with its place in the word, so no pattern of letters cancels out."""
+        length = self.ends - self.starts
+        edges = np.concatenate([[0], self.starts, [len(self.data)]])
+        place = (np.arange(len(self.data)) - np.repeat(edges[:-1], np.diff(edges))).astype(np.uint64)
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(mixed(_BYTE_CODE[self.data] + place * np.uint64(_BASE)), out=sums[1:])
+        return mixed(sums[self.ends] - sums[self.starts] + length.astype(np.uint64))
 
     def text_of(self) -> np.ndarray:
         """Index of the text that each word belongs to."""
