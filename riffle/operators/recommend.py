@@ -205,14 +205,19 @@ def cold_start_sample(
 ) -> DataFrame:
     """For each cold user, ``min(size, L)`` distinct rows of the L-row trending pool.
 
+    A column ``pool`` of ``cold_users`` narrows a user's pool to its first positions.
+
     Each user draws positions with Floyd's algorithm inside one SQL expression,
     so the draw is a uniform sample without replacement; the rows are then
     fetched by an equi-join on position. Nothing is collected: the pool size
     is a one-row aggregate cross-joined with a broadcast.
     """
-    pool_size = trending.agg(F.count(F.lit(1)).cast("bigint").alias("_L"))
+    if "pool" in cold_users.columns:
+        sized = cold_users.select("user_id", F.col("pool").alias("_L"))
+    else:
+        sized = cold_users.select("user_id").crossJoin(F.broadcast(trending.agg(F.count(F.lit(1)).cast("bigint").alias("_L"))))
     m = F.least(F.lit(size).cast("bigint"), F.col("_L"))
-    picks = cold_users.select("user_id").crossJoin(F.broadcast(pool_size)).select(
+    picks = sized.select(
         "user_id",
         F.posexplode(_floyd_sample(F.col("_L"), m, seed, F.col("user_id"))).alias("_i", "_pos"),
     )
@@ -269,7 +274,11 @@ def recommend(
     account_ids = users.select(F.col("id").alias("user_id"))
     drawn = blend(merged, sizes, seed).join(account_ids, "user_id", "left_semi")
     cold = cold_start_sample(cold_users_of(users, sizes), trending, seed)
-    rows = drawn.unionByName(cold.select(*RECOMMENDATION_COLUMNS))
+    return by_relevance(drawn.unionByName(cold.select(*RECOMMENDATION_COLUMNS)), seed)
+
+
+def by_relevance(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Number each user's recommendations from the most relevant one on; ties fall by a keyed hash."""
     w = Window.partitionBy("user_id").orderBy(
         F.col("relevance_percentage").desc(),
         stable_hash(F.lit(seed), *[F.col(x) for x in RECOMMENDATION_COLUMNS]),

@@ -109,17 +109,20 @@ def cosine_top_k(
     out_item: str | None = None,
     dim: int = 16,
     vector: str = "vector",
+    within: str | None = None,
 ) -> DataFrame:
     """For every query row, its best ``k`` items by cosine: (query, item, score, rank).
 
+    With ``within``, a column of both sides, a query meets only items of the same value.
+
     ``k`` is an int or a Column evaluated on ``queries`` (a per-query count).
     Ids are unique on each side. Both inputs are counted first, so pass stored
     or cheap ones.
     """
     k_col = F.lit(k) if isinstance(k, int) else k
-    values = F.col(vector).cast("array<double>").alias("vector")
-    q = scorable(queries, vector, dim).select(F.col(query_id).alias("query"), k_col.cast("int").alias("k"), values)
-    i = scorable(items, vector, dim).select(F.col(item_id).alias("item"), values)
+    values = [F.col(vector).cast("array<double>").alias("vector"), (F.col(within) if within else F.lit(0)).alias("within")]
+    q = scorable(queries, vector, dim).select(F.col(query_id).alias("query"), k_col.cast("int").alias("k"), *values)
+    i = scorable(items, vector, dim).select(F.col(item_id).alias("item"), *values)
     u, t = _block_counts(q.count(), i.count(), queries.sparkSession.sparkContext.defaultParallelism)
 
     def block(name: str, blocks: int):
@@ -128,7 +131,7 @@ def cosine_top_k(
     def every(blocks: int):
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    by = ["query_block", "item_block"]
+    by = ["query_block", "item_block", "within"]
     q_blocks = q.where("k > 0").withColumn(by[0], block("query", u)).withColumn(by[1], every(t)).groupBy(*by)
     i_blocks = i.withColumn(by[1], block("item", t)).withColumn(by[0], every(u)).groupBy(*by)
     columns = [q.schema["query"], q.schema["k"], i.schema["item"], T.StructField("score", T.DoubleType())]
