@@ -19,6 +19,10 @@ def event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.event_counts(t.user_events, t.event_definitions)
 
 
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.weekly_retention(Tables(spark, folder).user_events)
+
+
 def daily_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.daily_acceptance(Tables(spark, folder).user_events)
 
@@ -134,3 +138,15 @@ WITH x AS (
 SELECT seq, user_id, session_id, CAST(reaction_count AS INT) AS reaction_count, CAST(in_force AS INT) AS list_size
 FROM x WHERE action = 'reaction' AND reaction_count = in_force
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH e AS (SELECT user_id, event_id, event_timestamp AS ts FROM user_events WHERE event_timestamp IS NOT NULL),
+s AS (SELECT user_id, CAST(date_trunc('week', min(ts)) AS DATE) AS signup_week FROM e WHERE event_id = 1 GROUP BY user_id),
+n AS (SELECT signup_week, count(*) AS new_users FROM s GROUP BY signup_week),
+l AS (SELECT signup_week, CAST(datediff('day', signup_week, CAST(date_trunc('week', ts) AS DATE)) // 7 AS INT) AS week_number,
+             count(DISTINCT user_id) AS returned
+      FROM e JOIN s USING (user_id) WHERE event_id = 2 AND date_trunc('week', ts) >= signup_week GROUP BY ALL),
+w AS (SELECT signup_week, week_number FROM l UNION SELECT signup_week, 0 FROM n)
+SELECT signup_week, week_number, new_users, coalesce(returned, 0) AS returned, coalesce(returned, 0) / new_users AS retention
+FROM w JOIN n USING (signup_week) LEFT JOIN l USING (signup_week, week_number)
+"""

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from riffle.functions.columns import FEATURES
-from riffle.operators import approximate, feedback, listings, profiles, recommend as rec, similarity, vectors
+from riffle.operators import approximate, artists, feedback, listings, profiles, recommend as rec, similarity, vectors
 from riffle.plans.inputs import Inputs
 from riffle.sources import storage
 
@@ -220,6 +220,18 @@ def fetch_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.fetch(profiles.user_profiles(i.catalog_likes), wanted, "user_id")
 
 
+def song_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The song that each track of the clean catalog is a copy of."""
+    return artists.song_copies(_inputs(spark, folder).clean)
+
+
+def recommend_by_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """Unseen tracks by each user's favourite artists."""
+    i = _inputs(spark, folder)
+    seen = feedback.seen_tracks(i.track_likes, i.track_dislikes)
+    return artists.recommend_by_artist(i.track_likes, seen, storage.stored(i.clean, "clean-catalog"))
+
+
 def recommend(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Recommendations for every account, written as a new version of the recommendations table."""
     out_dir = out_dir or storage.new_run_dir(spark, "recommendations")
@@ -403,3 +415,24 @@ SELECT user_id, recommendation_type, coalesce(recommended, 0) AS recommended, li
        hits / recommended AS precision, coalesce(hits, 0) / liked_later AS recall
 FROM liked LEFT JOIN counts USING (user_id, recommendation_type)
 """
+
+SONG_COPIES_SQL = """
+WITH clean AS ({clean}),
+k AS (SELECT track_id, popularity, lower(trim(artist_name, ' ')) AS a, lower(trim(track_name, ' ')) AS t FROM clean)
+SELECT track_id,
+       CASE WHEN a IS NULL OR t IS NULL THEN track_id
+            ELSE first_value(track_id) OVER (PARTITION BY a, t ORDER BY popularity DESC, track_id) END AS song_id,
+       CASE WHEN a IS NULL OR t IS NULL THEN 1 ELSE count(*) OVER (PARTITION BY a, t) END AS copies
+FROM k
+"""
+
+ARTIST_CANDIDATES_SQL = f"""
+WITH clean AS ({{clean}}),
+liked AS (SELECT l.user_id, c.artist_name, count(*) AS artist_likes
+          FROM track_likes l JOIN clean c ON c.track_id = l.track_id WHERE c.artist_name IS NOT NULL GROUP BY ALL),
+r AS (SELECT a.user_id, c.track_id, c.track_name, c.artist_name, c.year, a.artist_likes,
+             row_number() OVER (PARTITION BY a.user_id ORDER BY a.artist_likes DESC, c.popularity DESC, c.track_id) AS position
+      FROM liked a JOIN clean c ON c.artist_name = a.artist_name
+      WHERE NOT EXISTS (SELECT 1 FROM ({SEEN_PAIRS_SQL}) s WHERE s.user_id = a.user_id AND s.track_id = c.track_id))
+SELECT * REPLACE (CAST(position AS INT) AS position) FROM r WHERE position <= 50
+"""
