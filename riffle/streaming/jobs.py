@@ -9,9 +9,9 @@ keeps its progress in a checkpoint folder, and drains what is there with
   skips a label that is already complete), so a replayed batch writes nothing.
 
 Stateful jobs keep their state either in Spark's state store (aggregations,
-``applyInPandasWithState``) or as versioned snapshots: batch ``n`` reads the
-newest snapshot labelled below ``n`` and writes snapshot ``n``, never
-overwriting its own input.
+``applyInPandasWithState``) or in keyed tables: batch ``n`` reads the rows as they were
+before ``n`` and writes what it changes as version ``n``, never overwriting its own
+input.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import hashlib
 import posixpath
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -29,6 +29,7 @@ from riffle.operators import catalog as cat
 from riffle.operators import feedback as fb
 from riffle.operators import links, metrics, profiles, vectors
 from riffle.sources import storage
+from riffle.sources.keyed import KeyedTable
 from riffle.sources.sinks import TableSink, keep_latest
 from riffle.sources.tables import FEEDBACK_REQUESTS, LINK_UPLOADS, PAGE_INTERACTIONS, TRACK_CATALOG, USER_EVENTS
 
@@ -43,20 +44,9 @@ CLEAN_SCHEMA = T.StructType(
         for f in CLEAN_SCHEMA.fields
     ]
 )
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("track_id", T.StringType()),
-        T.StructField("update_timestamp", T.TimestampNTZType()),
-    ]
-)
-PROFILE_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("vector", T.ArrayType(T.DoubleType())),
-        T.StructField("num_tracks", T.LongType()),
-    ]
-)
+SNAPSHOT = "user_id bigint, track_id string, update_timestamp timestamp_ntz"
+PROFILE = "user_id bigint, vector array<double>, num_tracks bigint"
+COMPACT_AFTER = 50  # batches of changes that a read merges at most
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -155,28 +145,33 @@ def read_vector_collection(spark: SparkSession, collection_dir: str) -> DataFram
 
 
 class SnapshotState:
-    """Like and dislike snapshots versioned by batch under ``state_dir``."""
+    """Like and dislike tables under ``state_dir`` that each batch changes."""
 
     def __init__(self, spark: SparkSession, state_dir: str, likes: DataFrame, dislikes: DataFrame):
         self.spark = spark
         self.state_dir = state_dir
-        self.start = {"likes": likes.select(*fb.SNAPSHOT_COLUMNS), "dislikes": dislikes.select(*fb.SNAPSHOT_COLUMNS)}
+        self.tables = {}
+        for kind, rows in (("likes", likes), ("dislikes", dislikes)):
+            self.tables[kind] = KeyedTable(spark, posixpath.join(state_dir, kind), fb.PAIR, SNAPSHOT)
+            self.tables[kind].start(rows.select(*fb.SNAPSHOT_COLUMNS))
+
+    def before(self, kind: str, label: str, only: DataFrame) -> DataFrame:
+        return self.tables[kind].read(label, only)
 
-    def before(self, kind: str, label: str) -> DataFrame:
-        path = storage.latest_version_path(self.spark, posixpath.join(self.state_dir, kind), before=label)
-        if path is None:
-            return self.start[kind]
-        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    def latest(self, kind: str, only: DataFrame | None = None) -> DataFrame:
+        return self.tables[kind].read(only=only)
 
-    def latest(self, kind: str) -> DataFrame:
-        path = storage.latest_version_path(self.spark, posixpath.join(self.state_dir, kind))
-        if path is None:
-            return self.start[kind]
-        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    def change(self, kind: str, pairs: DataFrame, time: str, gone: Column, label: str) -> None:
+        """Write the pairs that a batch touched, with their new time or as ``gone``."""
+        self.tables[kind].change(pairs.select(*fb.PAIR, F.col(time).alias("update_timestamp"), gone.alias("gone")), label)
 
     def write(self, kind: str, df: DataFrame, label: str) -> None:
         storage.write_version(df, posixpath.join(self.state_dir, kind), label)
 
+    def compact(self) -> None:
+        for table in self.tables.values():
+            table.compact(COMPACT_AFTER)
+
     def done(self, label: str) -> bool:
         return storage.complete_version_path(self.spark, posixpath.join(self.state_dir, "applied"), label) is not None
 
@@ -204,7 +199,9 @@ def stream_apply_feedback(
     clean: DataFrame | None = None,
     files_per_batch: int | None = 1,
 ) -> SnapshotState:
-    """Apply like/dislike requests batch by batch to versioned snapshots and log their events.
+    """Apply like/dislike requests batch by batch to the like and dislike tables and log their events.
+
+    A batch reads the users that it concerns and writes only the pairs that it touches.
 
     With ``profile_dir`` (and the clean catalog) the user vector collection is
     kept current too: touched users are recomputed from their full like
@@ -212,41 +209,43 @@ def stream_apply_feedback(
     """
     state = SnapshotState(spark, state_dir, likes, dislikes)
     storage.ensure_checkpoint_dir(spark)
-    if profile_dir is not None and storage.latest_version_path(spark, profile_dir) is None:
-        start = profiles.user_profiles(profiles.catalog_likes(likes, clean))
-        storage.write_version(start, profile_dir, "0-start")
+    vectors_of = profile_table(spark, profile_dir) if profile_dir is not None else None
+    if vectors_of is not None:
+        vectors_of.start(profiles.user_profiles(profiles.catalog_likes(likes, clean)))
 
     def apply(batch: DataFrame, label: str) -> None:
         if state.done(label):
             return
         requests = state.not_applied(batch).checkpoint()
-        before = state.before("likes", label), state.before("dislikes", label)
+        before = state.before("likes", label, requests), state.before("dislikes", label, requests)
         evaluated = fb.evaluate_requests(*before, catalog_ids, requests).checkpoint()
-        new_likes, new_dislikes = fb.snapshots_after(*before, evaluated)
-        state.write("likes", new_likes, label)
-        state.write("dislikes", new_dislikes, label)
+        final = fb.final_pair_state(evaluated)
+        state.change("likes", final, "like_ts", ~F.col("liked"), label)
+        state.change("dislikes", final, "dislike_ts", ~F.col("disliked"), label)
         _write_events(fb.feedback_events(evaluated), posixpath.join(state_dir, "events"), label)
-        if profile_dir is not None:
-            liked = state.latest("likes")
+        if vectors_of is not None:
             touched = requests.select("user_id").distinct()
-            fresh = profiles.user_profiles(
-                profiles.catalog_likes(liked.join(touched, "user_id", "left_semi"), clean)
-            )
-            previous = spark.read.schema(PROFILE_SCHEMA).parquet(
-                storage.latest_version_path(spark, profile_dir, before=label)
-            )
-            emptied = touched.join(fresh.select("user_id"), "user_id", "left_anti")
-            updated = vectors.upsert(vectors.delete(previous, emptied, "user_id"), fresh, "user_id")
-            storage.write_version(updated, profile_dir, label)
+            liked = state.latest("likes", touched).join(touched, "user_id", "left_semi")
+            fresh = storage.stored(profiles.user_profiles(profiles.catalog_likes(liked, clean)), "profiles")
+            # A user without a catalog like left has no vector.
+            changed = touched.join(fresh, "user_id", "left").withColumn("gone", F.col("num_tracks").isNull())
+            vectors_of.change(changed, label)
         # Written last: a batch that was cut short is completed when it comes again.
         state.write("applied", requests.select("seq"), label)
+        state.compact()
+        if vectors_of is not None:
+            vectors_of.compact(COMPACT_AFTER)
 
     _foreach(_stream(spark, requests_dir, FEEDBACK_REQUESTS, files_per_batch), checkpoint_dir, "apply_feedback", apply)
     return state
 
 
+def profile_table(spark: SparkSession, profile_dir: str) -> KeyedTable:
+    return KeyedTable(spark, profile_dir, ["user_id"], PROFILE)
+
+
 def latest_profiles(spark: SparkSession, profile_dir: str) -> DataFrame:
-    return spark.read.schema(PROFILE_SCHEMA).parquet(storage.latest_version_path(spark, profile_dir))
+    return profile_table(spark, profile_dir).read()
 
 
 def stream_import_link_files(
@@ -259,7 +258,7 @@ def stream_import_link_files(
     checkpoint_dir: str,
     files_per_batch: int | None = 1,
 ) -> DataFrame:
-    """Import link files as they arrive; each batch writes a like snapshot and its code-4 events."""
+    """Import link files as they arrive; each batch writes the likes it adds and their code-4 events."""
     state = SnapshotState(spark, state_dir, likes, dislikes)
     storage.ensure_checkpoint_dir(spark)
 
@@ -267,10 +266,11 @@ def stream_import_link_files(
         if storage.complete_version_path(spark, posixpath.join(state_dir, "events"), label):
             return
         parsed = links.parse_link_files(batch, keep=("uploaded_at",)).checkpoint()
-        counts, new_likes, events = links.import_likes(parsed, state.before("likes", label), dislikes, catalog_ids)
-        state.write("likes", new_likes, label)
+        counts, _, events = links.import_likes(parsed, state.before("likes", label, parsed), dislikes, catalog_ids)
+        state.change("likes", events, "event_timestamp", F.lit(False), label)
         storage.write_version(counts, posixpath.join(state_dir, "file_counts"), label)
         _write_events(events, posixpath.join(state_dir, "events"), label)
+        state.compact()
 
     _foreach(_stream(spark, uploads_dir, LINK_UPLOADS, files_per_batch), checkpoint_dir, "import_links", apply)
     return state.latest("likes")
