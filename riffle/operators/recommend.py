@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from riffle.functions.columns import TRACK_LINK_PREFIX, relevance, stable_hash
 from riffle.functions.ordinal import with_ordinal
+from riffle.functions.running import PART_ROWS, with_running
+from riffle.sources.storage import stored
 
 PAIR = ["user_id", "track_id"]
 RECOMMENDATION_COLUMNS = [
@@ -37,6 +39,7 @@ RECOMMENDATION_COLUMNS = [
 SOURCES = ["user_history", "similar_users"]
 COLD_START_SIZE = 50
 DEFAULT_SEED = 42
+PIECE = 3_000  # users and likes of one neighbour that meet in a task, if the neighbour has many of both
 
 
 def _seen_pairs(likes: DataFrame, dislikes: DataFrame) -> DataFrame:
@@ -67,17 +70,38 @@ def recommend_content(
     )
 
 
+def _likes_of_neighbours(neighbours: DataFrame, likes: DataFrame, piece: int) -> DataFrame:
+    """Join users with the likes of their neighbours, in pieces where one neighbour brings very many rows.
+
+    A neighbour of F users with L likes brings F * L rows. Where that is more than
+    ``piece`` squared, users and likes are dealt into pieces of about ``piece`` rows each, and
+    every pair of pieces meets apart.
+    """
+    n_users = neighbours.groupBy("neighbour_id").agg(F.count(F.lit(1)).alias("_users"))
+    n_likes = likes.groupBy("neighbour_id").agg(F.count(F.lit(1)).alias("_likes"))
+    heavy = n_users.join(n_likes, "neighbour_id").where(F.col("_users") * F.col("_likes") > piece**2)
+    heavy = heavy.select("neighbour_id", *[F.ceil(F.col(c) / piece).alias(c) for c in ("_users", "_likes")])
+
+    def dealt(df: DataFrame, own: str, other: str, key: str) -> DataFrame:
+        pieces = df.join(heavy, "neighbour_id", "left").fillna(1, [own, other])
+        mine = F.pmod(F.xxhash64(key), F.col(own))
+        return pieces.withColumns({own: mine, other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))})
+
+    sides = dealt(neighbours, "_users", "_likes", "user_id"), dealt(likes, "_likes", "_users", "track_id")
+    return sides[0].join(sides[1], ["neighbour_id", "_users", "_likes"]).drop("_users", "_likes")
+
+
 def recommend_collaborative(
-    neighbours: DataFrame, likes: DataFrame, dislikes: DataFrame, clean: DataFrame
+    neighbours: DataFrame, likes: DataFrame, dislikes: DataFrame, clean: DataFrame, piece: int = PIECE
 ) -> DataFrame:
     """Unseen catalog tracks liked by each user's nearest users; type ``similar_users``."""
     neighbour_likes = likes.select(F.col("user_id").alias("neighbour_id"), "track_id").join(
         clean.select("track_id"), "track_id"
     )
+    # A user's own likes are all seen.
+    others = neighbours.where("user_id <> neighbour_id").select("user_id", "neighbour_id", "score")
     return (
-        # A user's own likes are all seen.
-        neighbours.where("user_id <> neighbour_id").select("user_id", "neighbour_id", "score")
-        .join(neighbour_likes, "neighbour_id")
+        _likes_of_neighbours(stored(others, "neighbours"), neighbour_likes, piece)
         .join(_seen_pairs(likes, dislikes), PAIR, "left_anti")
         .join(_metadata(clean), "track_id")
         .select(
@@ -142,9 +166,9 @@ def recent_cold_start(cold_users: DataFrame, likes: DataFrame, clean: DataFrame,
     own = tracks.join(cold_users, "user_id")
     pushed = own.groupBy("user_id").agg(F.count(F.lit(1)).alias("own"))
     plain = cold_users.join(pushed, "user_id", "left_anti").crossJoin(F.broadcast(newest.select("track_id", F.col("at").alias("liked_at"))))
-    most = pushed.agg(F.max("own")).first()[0] or 0
-    wider = tracks.orderBy(F.desc("at"), "track_id").limit(size + most)
-    theirs = pushed.select("user_id").crossJoin(wider.select("track_id", F.col("at").alias("liked_at")))
+    newest_first = with_ordinal(tracks.select("track_id", F.col("at").alias("liked_at")), [F.desc("liked_at"), "track_id"], "place")
+    theirs = pushed.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("own") + size)).alias("place"))
+    theirs = theirs.join(newest_first, "place").drop("place")
     theirs = theirs.join(own.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti")
     theirs = theirs.unionByName(
         own.where("second_at is not null").select("user_id", "track_id", F.col("second_at").alias("liked_at"))
@@ -242,23 +266,19 @@ def cold_start_sample(
     )
 
 
-def blend(merged: DataFrame, sizes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Seeded uniform draw of ``min(|C|, |S|)`` merged rows for users with both lists non-empty."""
+def blend(merged: DataFrame, sizes: DataFrame, seed: int = DEFAULT_SEED, part_rows: int = PART_ROWS) -> DataFrame:
+    """Seeded uniform draw of ``min(|C|, |S|)`` merged rows for users with both lists non-empty.
+
+    The rows with the smallest hashes are drawn. A user with more than ``part_rows``
+    candidates is cut into ranges of the hash. ``list_rows`` tells how many were to be drawn.
+    """
     sizes = sizes.where((F.col("_c") > 0) & (F.col("_s") > 0)).select(
-        "user_id", F.least("_c", "_s").alias("_take")
-    )
-    key = stable_hash(
-        F.lit(seed),
-        *[F.col(x) for x in RECOMMENDATION_COLUMNS],
-    )
-    w = Window.partitionBy("user_id").orderBy(F.col("_h"), *[F.col(x) for x in RECOMMENDATION_COLUMNS[1:]])
-    return (
-        merged.join(sizes, "user_id")
-        .withColumn("_h", key)
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= F.col("_take"))
-        .select(*RECOMMENDATION_COLUMNS)
+        "user_id", F.least("_c", "_s").alias("list_rows"), F.ceil((F.col("_c") + F.col("_s")) / part_rows).alias("_parts")
     )
+    hashed = merged.join(sizes, "user_id").withColumn("_h", stable_hash(F.lit(seed), *RECOMMENDATION_COLUMNS))
+    part = F.floor((F.col("_h") / 2.0**64 + 0.5) * F.col("_parts"))
+    ranked = with_running(hashed, "user_id", part, ["_h", *RECOMMENDATION_COLUMNS[1:]], {"_r": F.lit(1)})
+    return ranked.where(F.col("_r") <= F.col("list_rows")).select(*RECOMMENDATION_COLUMNS, "list_rows")
 
 
 def recommend(
@@ -274,17 +294,21 @@ def recommend(
     account_ids = users.select(F.col("id").alias("user_id"))
     drawn = blend(merged, sizes, seed).join(account_ids, "user_id", "left_semi")
     cold = cold_start_sample(cold_users_of(users, sizes), trending, seed)
-    return by_relevance(drawn.unionByName(cold.select(*RECOMMENDATION_COLUMNS)), seed)
+    return by_relevance(drawn.unionByName(cold.select(*RECOMMENDATION_COLUMNS), allowMissingColumns=True), seed)
 
 
-def by_relevance(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Number each user's recommendations from the most relevant one on; ties fall by a keyed hash."""
-    w = Window.partitionBy("user_id").orderBy(
-        F.col("relevance_percentage").desc(),
-        stable_hash(F.lit(seed), *[F.col(x) for x in RECOMMENDATION_COLUMNS]),
-        *[F.col(x) for x in RECOMMENDATION_COLUMNS[1:]],
-    )
-    return rows.withColumn("position", F.row_number().over(w).cast("int"))
+def by_relevance(rows: DataFrame, seed: int = DEFAULT_SEED, part_rows: int = PART_ROWS) -> DataFrame:
+    """Number each user's recommendations from the most relevant one on; ties fall by a keyed hash.
+
+    Lists of more than ``part_rows`` rows (column ``list_rows``, null for short lists) are cut
+    by relevance and by ranges of the hash.
+    """
+    hashed = rows.withColumn("_h", stable_hash(F.lit(seed + 1), *RECOMMENDATION_COLUMNS))
+    long = F.col("list_rows") > part_rows
+    part = F.struct(F.when(long, -F.col("relevance_percentage")), F.when(long, F.shiftright("_h", 56)))
+    order = [F.desc("relevance_percentage"), "_h", *RECOMMENDATION_COLUMNS[1:]]
+    numbered = with_running(hashed, "user_id", part, order, {"position": F.lit(1)})
+    return numbered.select(*RECOMMENDATION_COLUMNS, F.col("position").cast("int"))
 
 
 def offered_and_liked(offered: DataFrame, later: DataFrame) -> DataFrame:
