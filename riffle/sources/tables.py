@@ -12,6 +12,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riffle.sources.csv_files import read_csv
+
 # Raw track catalog, one row per line of the public dump, in dump column order.
 TRACK_CATALOG = T.StructType(
     [
@@ -165,11 +167,6 @@ class Tables:
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the track catalog from its CSV dump: UTF-8, a header line, columns in the order of the schema.
 
-    Fields may hold commas, line breaks and doubled quotes when quoted; an empty
-    field is null. As line breaks may stand inside a field, each file is read by
-    one task, so large dumps should come as several files.
+    Fields may hold commas, line breaks and doubled quotes when quoted; an empty field is null.
     """
-    return spark.read.csv(
-        path, schema=TRACK_CATALOG, header=True, quote='"', escape='"', multiLine=True, encoding="UTF-8",
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
-    )
+    return read_csv(spark, path, TRACK_CATALOG)
