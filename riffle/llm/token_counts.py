@@ -5,8 +5,9 @@ word shorter plus that word's tokens, so one pass over a text fills the counts
 of all these prefixes. Questions about truncation and budgets are then look-ups:
 ``words_within`` and ``tokens_between`` never encode anything again.
 
-Words stand between ASCII white space, and no counts are kept inside them. A text
-without spaces is one word, so none of it counts as within a smaller budget.
+Words stand between ASCII white space. Only a word that exceeds the budget by itself, as
+a text without spaces may, is cut: there the prefixes of the word are encoded as words
+of their own, which a bisection needs to do for a few of them.
 """
 
 from __future__ import annotations
@@ -26,14 +27,15 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, keep_prefixes: boo
     """Count the tokens of every text with the word-end BPE vocabulary in file ``tokenizer``.
 
     Returns one row per input row: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``,
-    ``over_limit`` (more than ``limit`` tokens) and ``n_words_within``, the words
-    of the longest prefix of at most ``limit`` tokens. ``keep_prefixes`` adds
-    ``prefix_tokens``, an array with the tokens of the first 1, 2, ... words.
+    ``over_limit`` (more than ``limit`` tokens), ``n_words_within``, the whole words
+    that fit in ``limit`` tokens, and ``n_bytes_within``, where to cut the text so that it
+    fits. ``keep_prefixes`` adds ``prefix_tokens``, an array with the tokens of the first
+    1, 2, ... words.
 
     A null text counts as empty, with no words and no tokens. Repeated rows give
     repeated rows, a null id stays null, and other columns are ignored.
     """
-    schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, n_words_within long"
+    schema = "doc_id long, n_bytes long, n_tokens long, over_limit boolean, n_words_within long, n_bytes_within long"
     if keep_prefixes:
         schema += ", prefix_tokens array<int>"
 
@@ -49,6 +51,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int, keep_prefixes: boo
                 pa.array(totals),
                 pa.array(totals > limit),
                 pa.array([np.searchsorted(p, limit, "right") - 1 for p in prefixes], pa.int64()),
+                pa.array([_bytes_within(tokens, *pair, limit) for pair in zip(texts, prefixes)], pa.int64()),
             ]
             if keep_prefixes:
                 columns.append(pa.array([p[1:] for p in prefixes], pa.list_(pa.int32())))
@@ -66,6 +69,27 @@ def _prefix_tokens(tokens: WordTokens, text: bytes) -> np.ndarray:
     return np.cumsum(counts)
 
 
+def _bytes_within(tokens: WordTokens, text: bytes, prefix_tokens: np.ndarray, limit: int) -> int:
+    """Bytes of a prefix of at most ``limit`` tokens: all whole words that fit, and part of the next if it never fits."""
+    if prefix_tokens[-1] <= limit:
+        return len(text)
+    n = int(np.searchsorted(prefix_tokens, limit, "right")) - 1
+    rest = text.split(None, n)[n]
+    start = len(text) - len(rest)
+    if prefix_tokens[n + 1] - prefix_tokens[n] <= limit:
+        return start
+    word, room = rest.split(None, 1)[0].decode(), limit - int(prefix_tokens[n])
+    fits = lambda length: len(tokens.encode(word[:length].encode())) // 4 <= room
+    low, high = 0, max(1, room)
+    while high < len(word) and fits(high):
+        low, high = high, 2 * high
+    high = min(high, len(word))
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if fits(middle) else (low, middle)
+    return start + len(word[:low].encode())
+
+
 def words_within(prefix_tokens: Column, budget: Column | int) -> Column:
     """How many leading words fit in ``budget`` tokens."""
     limit = F.lit(budget) if isinstance(budget, int) else budget
