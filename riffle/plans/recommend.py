@@ -118,9 +118,9 @@ class Recommender:
 
     @property
     def cold_users(self) -> DataFrame:
-        return self._memo(
-            "cold", lambda: rec.cold_start_users(self.i.app_users, self.content, self.collaborative)
-        )
+        # Only who has candidates matters here, so the lists themselves are not stored.
+        users = lambda: rec.cold_start_users(self.i.app_users, self.recommend_content(), self.recommend_collaborative())
+        return self._memo("cold", lambda: storage.stored(users(), "cold-users"))
 
     def cold_start_sample(self) -> DataFrame:
         return rec.cold_start_sample(self.cold_users, self.trending, self.seed)
