@@ -45,3 +45,12 @@ def test_approximate_search_moves_no_pairs(spark):
     result = approximate.ivf_top_k(queries, items, K, "query", "item", dim=DIM, min_probe=12)
     assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
     assert result.count() == 50 * K
+
+
+def test_one_block_of_items_is_ranked_where_it_is_searched(spark):
+    """The best items need no further shuffle then."""
+    random = np.random.default_rng(5)
+    items, queries = random.integers(-9, 10, (1100, DIM)) + 0.5, random.integers(-9, 10, (40, DIM)) + 0.5
+    result = similarity.cosine_top_k(_rows(spark, queries, "query"), _rows(spark, items, "item"), K, "query", "item", dim=DIM)
+    assert "Window" not in result._jdf.queryExecution().optimizedPlan().toString()
+    assert set(_found(result)) == _brute(queries, items, K)
