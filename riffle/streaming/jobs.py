@@ -293,10 +293,15 @@ def stream_append_events(spark: SparkSession, events_dir: str, log_dir: str, che
 
 
 def stream_event_counts(
-    spark: SparkSession, events_dir: str, definitions: DataFrame, out_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    events_dir: str,
+    definitions: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Event counts per name in the state store; each batch writes the complete current table."""
-    counts = metrics.event_counts(_stream(spark, events_dir, USER_EVENTS, 1), definitions)
+    counts = metrics.event_counts(_stream(spark, events_dir, USER_EVENTS, files_per_batch), definitions)
 
     def publish(batch: DataFrame, label: str) -> None:
         storage.write_version(batch, out_dir, label)
