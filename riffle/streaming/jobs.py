@@ -321,9 +321,11 @@ def _keyed_count_log(
     _foreach(counts, checkpoint_dir, name, publish, mode="update")
 
 
-def stream_daily_activity(spark: SparkSession, events_dir: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, events_dir: str, log_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+) -> DataFrame:
     """Daily activity kept over the stream; a late row still counts toward its own date."""
-    counts = metrics.user_day_counts(_stream(spark, events_dir, USER_EVENTS, 1))
+    counts = metrics.user_day_counts(_stream(spark, events_dir, USER_EVENTS, files_per_batch))
     _keyed_count_log(spark, counts, log_dir, checkpoint_dir, "daily_activity")
     schema = "event_date date, event_id int, user_id bigint, n bigint, written string"
     latest = keep_latest(storage.read_all_versions(spark, log_dir, schema), ["event_date", "event_id", "user_id"], "written")
