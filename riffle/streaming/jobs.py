@@ -333,10 +333,16 @@ def stream_daily_activity(
 
 
 def stream_most_liked_tracks(
-    spark: SparkSession, events_dir: str, clean: DataFrame, log_dir: str, checkpoint_dir: str, limit: int = 10
+    spark: SparkSession,
+    events_dir: str,
+    clean: DataFrame,
+    log_dir: str,
+    checkpoint_dir: str,
+    limit: int = 10,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Full per-track liked-recommendation counts as stream state; the top list is cut on read."""
-    counts = metrics.liked_track_counts(_stream(spark, events_dir, USER_EVENTS, 1))
+    counts = metrics.liked_track_counts(_stream(spark, events_dir, USER_EVENTS, files_per_batch))
     _keyed_count_log(spark, counts, log_dir, checkpoint_dir, "most_liked")
     schema = "track_id string, like_count bigint, written string"
     latest = keep_latest(storage.read_all_versions(spark, log_dir, schema), ["track_id"], "written")
