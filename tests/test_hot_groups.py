@@ -79,3 +79,15 @@ def test_popular_neighbour_with_many_likes(spark):
     assert found[3] == found[3_000]
     # 39 users see 49 catalog tracks of user 0, two of them already liked; user 1 also sees two tracks of user 2.
     assert len(found[3]) == 39 * 49 - 2 + 2
+
+
+def test_candidates_of_neighbours_travel_without_track_ids(spark):
+    """Each user has very many of these rows; ids and names are joined to those that stay."""
+    near = spark.createDataFrame([(1, 2, 0.5)], "user_id long, neighbour_id long, score double")
+    likes = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "user_id long, track_id string")
+    clean = spark.createDataFrame([("a", "A", "X", 2001), ("b", "B", "Y", 2002)], "track_id string, track_name string, artist_name string, year int")
+    found = rec.recommend_collaborative(near, likes, likes.limit(0), clean)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dropped = [line for line in plan if "LeftAnti" in line]
+    assert dropped and not any("track_id" in line for line in dropped)
+    assert [(r["user_id"], r["track_id"], r["track_name"]) for r in found.collect()] == [(1, "b", "B")]
