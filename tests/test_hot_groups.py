@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riffle.operators import metrics, recommend as rec
+from riffle.operators import metrics, profiles, recommend as rec
 
 CANDIDATE = "user_id long, track_id string, track_name string, artist_name string, year int, relevance_percentage double, recommendation_type string"
 
@@ -91,3 +91,17 @@ def test_candidates_of_neighbours_travel_without_track_ids(spark):
     dropped = [line for line in plan if "LeftAnti" in line]
     assert dropped and not any("track_id" in line for line in dropped)
     assert [(r["user_id"], r["track_id"], r["track_name"]) for r in found.collect()] == [(1, "b", "B")]
+
+
+def test_taste_of_a_user_with_very_many_likes(spark):
+    """Numbering the likes of heavy users in parallel gives what one task finds for others."""
+    draw = random.Random(8)
+    likes = [(draw.choice([1, 1, 1, 2, 3]), f"t{i}", f"2024-01-{draw.randint(1, 28):02}", float(i % 11)) for i in range(200)] + [(4, "t", "2024-01-01", 1.0)]
+    likes = spark.createDataFrame(likes, "user_id long, track_id string, day string, energy double")
+    likes = likes.withColumn("update_timestamp", F.col("day").cast("timestamp_ntz"))
+    whole = profiles.weighted_features(likes, ["energy"])
+    assert "_row" not in whole._jdf.queryExecution().optimizedPlan().toString()  # nothing is numbered without need
+    rounded = lambda df: rows_of(df.withColumn("energy", F.round("energy", 9)))
+    assert len(rounded(whole)) == 4
+    for heavy_user in (0, 60):
+        assert rounded(profiles.weighted_features(likes, ["energy"], heavy_user)) == rounded(whole)
