@@ -8,8 +8,8 @@ keeps its progress in a checkpoint folder, and drains what is there with
 * ``foreachBatch`` writes labelled by checkpoint and batch (``storage.write_version``
   skips a label that is already complete), so a replayed batch writes nothing.
 
-Stateful jobs keep their state either in Spark's state store (aggregations,
-``applyInPandasWithState``) or in keyed tables: batch ``n`` reads the rows as they were
+Stateful jobs keep their state either in Spark's state store (aggregations)
+or in tables: batch ``n`` reads the rows as they were
 before ``n`` and writes what it changes as version ``n``, never overwriting its own
 input.
 """
@@ -19,11 +19,9 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riffle.operators import catalog as cat
 from riffle.operators import feedback as fb
@@ -351,44 +349,8 @@ def stream_most_liked_tracks(
 
 # --- page activity -------------------------------------------------------------------
 
-_IGNORED_OUT = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("ignored", T.BooleanType()),
-    ]
-)
-_SESSION_STATE = T.StructType([T.StructField("first_reaction", T.LongType())])
-
-
-def _session_flagger():
-    """State function of the ignored-request stream.
-
-    Built inside a factory so the function ships to Python workers by value.
-    """
-
-    def flag(key, frames, state):
-        # The state holds the session's first reaction seq, if any so far.
-        first = state.get[0] if state.exists else None
-        pdf = pd.concat(list(frames), ignore_index=True)
-        reactions = pdf.loc[pdf["action"] == "reaction", "seq"]
-        if len(reactions):
-            batch_first = int(reactions.min())
-            first = batch_first if first is None else min(first, batch_first)
-        state.update((first,))
-        requests = pdf[pdf["action"] == "request"]
-        ignored = requests["seq"] < first if first is not None else pd.Series(True, index=requests.index)
-        yield pd.DataFrame(
-            {
-                "seq": requests["seq"].astype("int64"),
-                "user_id": requests["user_id"].astype("int64"),
-                "session_id": requests["session_id"],
-                "ignored": ignored.astype(bool),
-            }
-        )
-
-    return flag
+FLAGS = "seq bigint, user_id bigint, session_id string, ignored boolean"
+FIRST_REACTIONS = "session_id string, first_reaction bigint"
 
 
 def stream_ignored_recommendations(
@@ -397,19 +359,20 @@ def stream_ignored_recommendations(
     """Flag ignored requests as page activity streams in, with per-session state.
 
     Rows arrive in ``seq`` order, so when a request arrives every earlier row of
-    its session has arrived in this batch or an earlier one; the state holds
-    the session's first reaction seq.
+    its session has arrived in this batch or an earlier one. The state is a table of
+    each session's first reaction, to which a batch adds the reactions that it brings.
     """
-    rows = _stream(spark, interactions_dir, PAGE_INTERACTIONS, files_per_batch).select(
-        "seq", "user_id", "session_id", "action"
-    )
-    flagged = rows.groupBy("session_id").applyInPandasWithState(
-        _session_flagger(), _IGNORED_OUT, _SESSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _drain(
-        flagged.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir).option(
-            "path", out_dir
-        ),
-        "ignored_recommendations",
-    )
-    return spark.read.schema(_IGNORED_OUT).parquet(out_dir)
+    reactions_dir, flags_dir = posixpath.join(out_dir, "first_reactions"), posixpath.join(out_dir, "flags")
+
+    def flag(batch: DataFrame, label: str) -> None:
+        reactions = batch.where("action = 'reaction'").groupBy("session_id").agg(F.min("seq").alias("first_reaction"))
+        storage.write_version(reactions, reactions_dir, label)
+        so_far = storage.read_all_versions(spark, reactions_dir, FIRST_REACTIONS)
+        first = so_far.groupBy(F.col("session_id").alias("_session")).agg(F.min("first_reaction").alias("_first"))
+        flagged = batch.where("action = 'request'").join(first, F.col("session_id").eqNullSafe(F.col("_session")), "left")
+        ignored = F.coalesce(F.col("seq") < F.col("_first"), F.lit(True))
+        storage.write_version(flagged.select("seq", "user_id", "session_id", ignored.alias("ignored")), flags_dir, label)
+
+    rows = _stream(spark, interactions_dir, PAGE_INTERACTIONS, files_per_batch).select("seq", "user_id", "session_id", "action")
+    _foreach(rows, checkpoint_dir, "ignored_recommendations", flag)
+    return storage.read_all_versions(spark, flags_dir, FLAGS)
