@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riffle.functions.columns import FEATURES
 from riffle.operators import catalog as cat
 from riffle.operators import feedback as fb
 from riffle.operators import links, metrics, profiles, vectors
@@ -207,8 +208,11 @@ def stream_apply_feedback(
     """
     state = SnapshotState(spark, state_dir, likes, dislikes)
     storage.ensure_checkpoint_dir(spark)
+    # Every batch reads the catalog several times, so it is cleaned once.
+    catalog_ids = storage.stored(catalog_ids.select("track_id"), "catalog-ids")
     vectors_of = profile_table(spark, profile_dir) if profile_dir is not None else None
     if vectors_of is not None:
+        clean = storage.stored(clean.select("track_id", *FEATURES), "catalog-features")
         vectors_of.start(profiles.user_profiles(profiles.catalog_likes(likes, clean)))
 
     def apply(batch: DataFrame, label: str) -> None:
