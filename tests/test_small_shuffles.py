@@ -1,6 +1,6 @@
 """Lists for many users send only what the next step needs."""
 
-from riffle.operators import artists
+from riffle.operators import artists, recommend as rec
 from riffle.plans.recommend import Recommender
 from riffle.sources import storage
 
@@ -25,3 +25,20 @@ def test_cold_start_users_store_no_candidate_lists(spark, sf001, monkeypatch):
     monkeypatch.setattr(storage, "stored", lambda df, name: names.append(name) or stored(df, name))
     assert Recommender(spark, sf001).cold_users.count() > 0
     assert "cold-users" in names and not {"content", "collaborative"} & set(names)
+
+
+def test_merged_candidates_get_names_after_duplicates_are_gone(spark, sf001):
+    plan = Recommender(spark, sf001).merge_candidates()._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    distinct = [line for line in plan if "Aggregate [user_id" in line and "track#" in line]
+    assert distinct and not any("track_name" in line for line in distinct)
+
+
+def test_only_users_who_saw_many_tracks_are_searched_for_candidates(spark):
+    profile = lambda user, x, n: (user, [x] + [0.0] * 15, n)
+    profiles = spark.createDataFrame([profile(1, 1.0, 1), profile(2, 1.0, 1), profile(3, 0.0, 1)], "user_id long, vector array<double>, num_tracks long")
+    tracks = spark.createDataFrame([(f"t{i}", [1.0] * 16) for i in range(3)], "track_id string, vector array<double>")
+    pairs = lambda *rows: spark.createDataFrame(rows, "user_id long, track_id string")
+    likes, dislikes = pairs((1, "t0"), (2, "t0"), (3, "t0")), pairs((2, "t1"), (2, "t2"))
+    found = rec.undecided_profiles(profiles, likes, dislikes, tracks)
+    # User 2 has seen all three tracks, user 3 has no taste that could be compared.
+    assert sorted(r["user_id"] for r in found.collect()) == [2, 3]
