@@ -54,3 +54,19 @@ def test_one_block_of_items_is_ranked_where_it_is_searched(spark):
     result = similarity.cosine_top_k(_rows(spark, queries, "query"), _rows(spark, items, "item"), K, "query", "item", dim=DIM)
     assert "Window" not in result._jdf.queryExecution().optimizedPlan().toString()
     assert set(_found(result)) == _brute(queries, items, K)
+
+
+def test_approximate_search_sends_items_only_where_they_are_looked_at(spark, monkeypatch):
+    """Queries around four directions need a quarter of the items each, wherever they are searched."""
+    random, sent = np.random.default_rng(6), []
+    around = lambda n: np.repeat(np.eye(DIM), n, axis=0) + random.normal(0, 0.05, (n * DIM, DIM))
+    items, queries = around(500), around(40)
+    placed = similarity.in_near_blocks
+    monkeypatch.setattr(similarity, "in_near_blocks", lambda *a: sent.append(placed(*a)) or sent[-1])
+    search = (_rows(spark, queries, "query"), _rows(spark, items, "item"), K, "query", "item")
+    found = approximate.ivf_top_k(*search, dim=DIM, cells=40, min_probe=5)
+    _, copies, blocks, most = sent[0]
+    assert blocks >= DIM and copies.count() < 0.5 * blocks * len(items)
+    assert most == copies.groupBy("query_block").count().agg({"count": "max"}).first()[0]
+    assert len(_found(found)) == len(queries) * K
+    assert len(_brute(queries, items, K) & set(_found(found))) > 0.5 * len(queries) * K
