@@ -42,3 +42,23 @@ def test_only_users_who_saw_many_tracks_are_searched_for_candidates(spark):
     found = rec.undecided_profiles(profiles, likes, dislikes, tracks)
     # User 2 has seen all three tracks, user 3 has no taste that could be compared.
     assert sorted(r["user_id"] for r in found.collect()) == [2, 3]
+
+
+def test_only_drawn_recommendations_get_names(spark, sf001, monkeypatch):
+    columns, stored = {}, storage.stored
+    for module in (storage, rec):
+        monkeypatch.setattr(module, "stored", lambda df, name: columns.update({name: set(df.columns)}) or stored(df, name))
+    assert "track_name" in Recommender(spark, sf001).recommend().columns
+    assert {"content", "collaborative", "drawn"} <= set(columns)
+    for name in ("content", "collaborative", "drawn"):
+        assert not {"track_id", "track_name", "artist_name"} & columns[name]
+
+
+def test_counted_candidates_keep_the_length_of_the_list(spark):
+    rows = [(1, 7, 50.0, "similar_users", 2), (1, 7, 50.0, "similar_users", 3), (1, 8, 50.0, "similar_users", 3)]
+    similar = spark.createDataFrame(rows, "user_id long, track long, relevance_percentage double, recommendation_type string, neighbour_id long")
+    content = similar.drop("neighbour_id").limit(0)
+    short = rec.counted(similar)
+    assert short.count() == 2
+    assert rec.list_sizes(content, short).collect() == rec.list_sizes(content, similar).collect() == [(1, 0, 3)]
+    assert sorted(rec.merge_candidates(content, short).collect()) == sorted(rec.merge_candidates(content, similar).collect())
